@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexnest.operators import entities
 from lexnest.plans import records as rec
-from lexnest.plans import reports
+from lexnest.plans import checks, citation_graph, reports, versions
+from lexnest.plans.export import scratch_folder
+from lexnest.sinks import files as sinks
+from lexnest.sources import snapshots
 from lexnest.tables import CaseTables, read_table
 
 
@@ -148,3 +151,204 @@ def opinion_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate opinion length quantiles per court type."""
     return reports.opinion_length_quantiles(_records(spark, data_dir))
 
+
+
+# --- checks before publishing -------------------------------------------------------------
+
+
+def orphan_children(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinion and citation rows by the status of their case."""
+    return checks.orphan_children(_tables(spark, data_dir))
+
+
+def referential_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Broken links between cases, dockets, courts and the lookup."""
+    return checks.referential_gaps(_tables(spark, data_dir))
+
+
+def duplicate_lookup_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup names listed more than once and what they duplicate."""
+    return checks.duplicate_lookup_names(_tables(spark, data_dir))
+
+
+def quarantine_bad_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw case rows that cannot be read, with reasons."""
+    t = _tables(spark, data_dir)
+    return checks.quarantine_bad_clusters(t.opinion_clusters, t.dockets)
+
+
+def court_docket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dockets per stored court id."""
+    return checks.court_docket_counts(_tables(spark, data_dir))
+
+
+def cases_per_docket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dockets with several publishable cases."""
+    return checks.cases_per_docket(_tables(spark, data_dir))
+
+
+def citation_label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citation label to the publishable cases carrying it."""
+    return checks.citation_label_index(_tables(spark, data_dir))
+
+
+def court_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dockets, cases and filing years per court."""
+    return checks.court_coverage(_tables(spark, data_dir))
+
+
+def filing_date_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw filing-date forms and how many are readable."""
+    return checks.filing_date_outcomes(read_table(spark, data_dir, "opinion_clusters"))
+
+
+def reporter_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citation labels per reporter on publishable cases."""
+    return checks.reporter_label_counts(_tables(spark, data_dir))
+
+
+def opinion_text_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rendition supplies each opinion's text."""
+    return checks.opinion_text_sources(read_table(spark, data_dir, "opinions"))
+
+
+def author_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinions, cases, dissents and active years per author."""
+    return checks.author_workload(_tables(spark, data_dir))
+
+
+# --- citation graph ----------------------------------------------------------------------
+
+
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return citation_graph.citation_links(t.opinions, t.opinion_clusters)
+
+
+def citation_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinion to cited case links from citation-marked text."""
+    return _links(spark, data_dir)
+
+
+def cited_by_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct publishable citing cases per cited case."""
+    return citation_graph.cited_by_counts(
+        _links(spark, data_dir), read_table(spark, data_dir, "opinion_clusters")
+    )
+
+
+def case_authority_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of publishable cases over the citation graph."""
+    return citation_graph.case_authority_rank(
+        _links(spark, data_dir), read_table(spark, data_dir, "opinion_clusters")
+    )
+
+
+def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of publishable cases in the citation graph."""
+    return citation_graph.citation_components(
+        _links(spark, data_dir), read_table(spark, data_dir, "opinion_clusters")
+    )
+
+
+# --- versions and incremental maintenance --------------------------------------------------
+
+# Cutoff of the incremental refresh and export comparison.
+REFRESH_CUTOFF = "2023-01-01 00:00:00"
+
+
+def latest_cluster_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest version, repeats and versions per case id."""
+    return versions.latest_cluster_versions(read_table(spark, data_dir, "opinion_clusters"))
+
+
+def current_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case records from the latest version of each case and opinion."""
+    return versions.current_case_records(_tables(spark, data_dir))
+
+
+def changed_cases_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases whose row, opinions or docket changed after the cutoff."""
+    return versions.changed_cases_since(_tables(spark, data_dir), REFRESH_CUTOFF)
+
+
+def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases added, removed or changed between the export as of the cutoff and now."""
+    t = _tables(spark, data_dir)
+    old = versions.current_case_records(versions.tables_as_of(t, REFRESH_CUTOFF))
+    return versions.export_diff(old, versions.current_case_records(t))
+
+
+# --- dump listings ----------------------------------------------------------------------------
+
+
+def catalog_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dump files of the listing assigned to the export's datasets."""
+    return snapshots.catalog_snapshots(read_table(spark, data_dir, "dump_files"))
+
+
+def latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest dump of each dataset (fails naming a dataset without dumps)."""
+    latest = snapshots.latest_snapshots(catalog_snapshots(spark, data_dir))
+    return snapshots.require_datasets(latest)
+
+
+def dump_snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months without a dump between each dataset's first and last dump."""
+    return snapshots.dump_snapshot_gaps(read_table(spark, data_dir, "dump_files"))
+
+
+# --- written exports ------------------------------------------------------------------------
+
+
+def write_case_parquet(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the export as bounded gzip Parquet and read it back."""
+    target = target or scratch_folder(spark, "cases.parquet")
+    sinks.write_case_parquet(_records(spark, data_dir), target)
+    return sinks.read_case_parquet(spark, target)
+
+
+def export_case_jsonl(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the export as Parquet, convert it to gzip JSON Lines and read the lines back."""
+    base = target or scratch_folder(spark, "cases")
+    sinks.write_case_parquet(_records(spark, data_dir), f"{base}/parquet")
+    sinks.export_case_jsonl(spark, f"{base}/parquet", f"{base}/jsonl")
+    return sinks.read_case_jsonl(spark, f"{base}/jsonl")
+
+
+def json_parquet_agreement(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Record counts of both outputs and the records one has that the other lacks."""
+    base = target or scratch_folder(spark, "cases")
+    sinks.write_case_parquet(_records(spark, data_dir), f"{base}/parquet")
+    sinks.export_case_jsonl(spark, f"{base}/parquet", f"{base}/jsonl")
+    return sinks.output_agreement(
+        sinks.read_case_parquet(spark, f"{base}/parquet"), sinks.read_case_jsonl(spark, f"{base}/jsonl")
+    )
+
+
+def export_partitioned_by_jurisdiction(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write the export in jurisdiction and filing-year folders and read all of it back."""
+    target = target or scratch_folder(spark, "cases-by-jurisdiction")
+    sinks.write_partitioned_export(_records(spark, data_dir), target)
+    return sinks.read_partitioned_export(spark, target)
+
+
+# Sampling parameters of the preview file.
+SAMPLE_FRACTION = 0.01
+SAMPLE_SEED = 17
+
+
+def sample_case_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """A repeatable 1% Bernoulli sample of the export, written as one JSON Lines file."""
+    target = target or scratch_folder(spark, "cases-sample.jsonl")
+    sinks.write_sample_jsonl(
+        sinks.sample_records(_records(spark, data_dir), SAMPLE_FRACTION, SAMPLE_SEED), target
+    )
+    return sinks.read_case_jsonl(spark, target)
+
+
+def stratified_case_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five distinct cases from every court jurisdiction (null its own stratum)."""
+    return sinks.stratified_sample(_records(spark, data_dir), "court_jurisdiction", k=5, seed=SAMPLE_SEED)

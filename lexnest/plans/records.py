@@ -107,15 +107,28 @@ def opinion_structs(opinions: DataFrame) -> DataFrame:
     )
 
 
-def opinion_arrays(opinions: DataFrame) -> DataFrame:
-    """One array of opinion structs per case id, ordered by opinion id."""
-    return collect_children(
-        opinion_structs(opinions),
-        "cluster_id",
-        F.col("opinion"),
-        "opinions",
-        order_by=F.col("opinion.opinion_id"),
-        key_alias="id",
+def opinion_arrays(opinions: DataFrame, distinct: bool = False) -> DataFrame:
+    """One array of opinion structs per case id, ordered by opinion id.
+
+    With ``distinct`` repeated opinion rows (identical copies) count once; the repeats are
+    dropped by the map-side part of the aggregation, so the text is still shuffled only once.
+    """
+    structs = opinion_structs(opinions)
+    if not distinct:
+        return collect_children(
+            structs,
+            "cluster_id",
+            F.col("opinion"),
+            "opinions",
+            order_by=F.col("opinion.opinion_id"),
+            key_alias="id",
+        )
+    pairs = F.sort_array(F.collect_set(F.struct(F.col("opinion.opinion_id").alias("k"), F.col("opinion").alias("v"))))
+    return (
+        structs.where(F.col("cluster_id").isNotNull())
+        .groupBy("cluster_id")
+        .agg(F.transform(pairs, lambda p: p["v"]).alias("opinions"))
+        .withColumnRenamed("cluster_id", "id")
     )
 
 
@@ -143,14 +156,14 @@ def case_courts(tables: CaseTables) -> DataFrame:
     return cases_with_courts(clusters, tables).select("id", *COURT_COLUMNS)
 
 
-def nest_cases(clusters: DataFrame, tables: CaseTables, opinions: DataFrame | None = None) -> DataFrame:
+def nest_cases(clusters: DataFrame, tables: CaseTables, distinct_opinions: bool = False) -> DataFrame:
     """Nest already-cleaned case rows with their court, citations and opinions.
 
-    ``opinions`` overrides the raw opinion rows (for example with one row per opinion id).
+    With ``distinct_opinions`` an opinion id repeated in the dump appears once per case.
     """
     with_court = cases_with_courts(clusters, tables)
     cits = citation_arrays(tables.citations)
-    ops = opinion_arrays(tables.opinions if opinions is None else opinions)
+    ops = opinion_arrays(tables.opinions, distinct=distinct_opinions)
     nested = with_court.join(cits, on="id", how="left").join(ops, on="id", how="left")
     return nested.select(*RECORD_COLUMNS)
 
