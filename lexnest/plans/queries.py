@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lexnest.operators import entities
 from lexnest.plans import records as rec
-from lexnest.plans import checks, citation_graph, reports, versions
+from lexnest.plans import checks, citation_graph, learning, reports, search, text_mining, versions
 from lexnest.plans.export import scratch_folder
 from lexnest.sinks import files as sinks
 from lexnest.sources import snapshots
@@ -352,3 +352,60 @@ def sample_case_records(spark: SparkSession, data_dir: str, target: str | None =
 def stratified_case_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five distinct cases from every court jurisdiction (null its own stratum)."""
     return sinks.stratified_sample(_records(spark, data_dir), "court_jurisdiction", k=5, seed=SAMPLE_SEED)
+
+
+# --- text, search and models ------------------------------------------------------------------
+
+# Terms of the whole-word search and the free-text query of the ranked search.
+SEARCH_TERMS = ("Holdings", "CAFÉ")
+RANKED_QUERY = "breach of contract damages jury"
+
+
+def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinions containing each word, and its occurrences."""
+    return text_mining.term_document_frequency(read_table(spark, data_dir, "opinions"))
+
+
+def top_terms_by_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most frequent words of each jurisdiction's opinions."""
+    return text_mining.top_terms_by_jurisdiction(_records(spark, data_dir), k=10)
+
+
+def exact_duplicate_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opinion texts shared by several opinion ids."""
+    return text_mining.exact_duplicate_opinions(read_table(spark, data_dir, "opinions"))
+
+
+def near_duplicate_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of opinions with nearly the same text."""
+    return text_mining.near_duplicate_opinions(read_table(spark, data_dir, "opinions"))
+
+
+def judge_name_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Individual judges and their publishable cases."""
+    return text_mining.judge_name_counts(read_table(spark, data_dir, "opinion_clusters"))
+
+
+def opinion_topic_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dominant LDA topic of each opinion."""
+    return learning.opinion_topic_groups(read_table(spark, data_dir, "opinions"))
+
+
+def predict_precedential_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted Published/Unpublished for cases of unknown status."""
+    return learning.predict_precedential_status(versions.current_case_records(_tables(spark, data_dir)))
+
+
+def search_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases containing every search term as a whole word."""
+    return search.search_case_records(_records(spark, data_dir), SEARCH_TERMS)
+
+
+def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top values of jurisdiction, opinion type and filing year."""
+    return search.facet_counts(_records(spark, data_dir), k=10)
+
+
+def ranked_case_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches of a free-text query."""
+    return search.ranked_case_search(_records(spark, data_dir), RANKED_QUERY, k=10)
