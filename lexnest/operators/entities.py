@@ -166,3 +166,14 @@ def clean_court_lookup(court_info: DataFrame) -> DataFrame:
     return court_info.select(
         F.col("court_full_name"), F.col("jurisdiction").alias("court_jurisdiction")
     )
+
+
+# Reference SQL (DuckDB dialect, over views named after the raw tables) that states the same
+# results as the cleaners above; the test suite compares both.
+CLEAN_CITATIONS_SQL = "SELECT id, cluster_id, concat_ws(' ', volume, reporter, page) AS label FROM citations"
+CLEAN_DOCKETS_SQL = "SELECT id AS docket_id, court_id FROM dockets"
+CLEAN_COURTS_SQL = (
+    "SELECT id AS court_id, short_name AS court_short_name, full_name AS court_full_name,"
+    " jurisdiction AS court_type FROM courts"
+)
+CLEAN_COURT_LOOKUP_SQL = "SELECT court_full_name, jurisdiction AS court_jurisdiction FROM court_info"

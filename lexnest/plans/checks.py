@@ -337,3 +337,18 @@ def author_workload(tables: CaseTables) -> DataFrame:
         )
     )
 
+
+
+# Reference SQL (DuckDB dialect) for court_docket_counts.
+COURT_DOCKET_COUNTS_SQL = """
+WITH per_court AS (SELECT court_id, count(*) AS dockets FROM dockets GROUP BY court_id),
+cases AS (
+    SELECT d.court_id, count(*) AS cases
+    FROM opinion_clusters oc JOIN dockets d ON oc.docket_id = d.id
+    WHERE oc.blocked = 'f'
+    GROUP BY d.court_id
+)
+SELECT p.court_id, p.dockets, p.dockets / (SELECT count(*) FROM dockets) AS share,
+       p.court_id IN (SELECT id FROM courts) AS known, coalesce(c.cases, 0) AS cases
+FROM per_court p LEFT JOIN cases c ON p.court_id = c.court_id
+"""

@@ -171,3 +171,11 @@ def nest_cases(clusters: DataFrame, tables: CaseTables, distinct_opinions: bool
 def assemble_case_records(tables: CaseTables) -> DataFrame:
     """The export: one record per publishable case row (repeats and versions kept)."""
     return nest_cases(clean_clusters(tables.opinion_clusters), tables)
+
+
+# Reference SQL (DuckDB dialect) for court_lookup_join: an exact-name inner join, repeats kept.
+COURT_LOOKUP_JOIN_SQL = """
+SELECT c.id AS court_id, c.short_name AS court_short_name, c.full_name AS court_full_name,
+       c.jurisdiction AS court_type, i.jurisdiction AS court_jurisdiction
+FROM courts c JOIN court_info i ON c.full_name = i.court_full_name
+"""
