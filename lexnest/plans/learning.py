@@ -29,7 +29,7 @@ from lexnest.plans.text_mining import distinct_texted_opinions
 
 LABELS = ("Published", "Unpublished")
 TARGET_STATUSES = ("Unknown",)
-HASH_FEATURES = 1 << 18
+HASH_FEATURES = 1 << 14
 
 _TEXT_FIELDS = (
     "case_name", "case_name_full", "judges", "attorneys", "nature_of_suit", "posture", "syllabus",

@@ -14,6 +14,7 @@ from lexnest.plans import records as rec
 from lexnest.plans import checks, citation_graph, learning, reports, search, text_mining, versions
 from lexnest.plans.export import scratch_folder
 from lexnest.sinks import files as sinks
+from lexnest.sinks import search_index
 from lexnest.sources import snapshots
 from lexnest.tables import CaseTables, read_table
 
@@ -279,6 +280,17 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.export_diff(old, versions.current_case_records(t))
 
 
+def refresh_case_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the export as of the cutoff, write it, then merge in every case changed since.
+
+    The result equals the current case records of the full tables; only changed cases are rebuilt.
+    """
+    t = _tables(spark, data_dir)
+    target = target or scratch_folder(spark, "cases-as-of-cutoff.parquet")
+    sinks.write_case_parquet(versions.current_case_records(versions.tables_as_of(t, REFRESH_CUTOFF)), target)
+    return versions.refresh_case_export(sinks.read_case_parquet(spark, target), t, REFRESH_CUTOFF)
+
+
 # --- dump listings ----------------------------------------------------------------------------
 
 
@@ -396,6 +408,19 @@ def predict_precedential_status(spark: SparkSession, data_dir: str) -> DataFrame
     return learning.predict_precedential_status(versions.current_case_records(_tables(spark, data_dir)))
 
 
+# Name of the search index the export is loaded into.
+SEARCH_INDEX = "cases"
+
+
+def load_case_search_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Send every case record to the search index (a file transport capturing the bulk requests)
+    and return the documents the index holds afterwards, parsed back into the record schema."""
+    target = target or scratch_folder(spark, "search-index")
+    records = _records(spark, data_dir)
+    search_index.index_documents(records, SEARCH_INDEX, {"transport": "file", "path": target})
+    return search_index.read_captured_documents(spark, target, records.schema)
+
+
 def search_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases containing every search term as a whole word."""
     return search.search_case_records(_records(spark, data_dir), SEARCH_TERMS)

@@ -7,6 +7,8 @@ JVM regular expression.  Counting uses map-side combining, so a word that occurs
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,24 +86,41 @@ def exact_duplicate_opinions(opinions: DataFrame) -> DataFrame:
     )
 
 
-def shingle_set(text: Column, n: int = SHINGLE_WORDS) -> Column:
-    """The distinct hashed n-word shingles of a text (null below n words)."""
-    w = words(text)
-    last = F.size(w) - F.lit(n) + F.lit(1)
-    hashed = F.transform(
-        F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.array_join(F.slice(w, i, F.lit(n)), " "))
-    )
-    return F.when(F.size(w) >= n, F.array_distinct(hashed))
-
+def shingle_set(w: Column, n: int = SHINGLE_WORDS) -> Column:
+    """The distinct hashed n-word shingles of a word array (null below n words).
 
-def _seeded_hash(seed: int):
-    return lambda x: F.xxhash64(x, F.lit(seed))
+    The i-th shingle is the i-th element of n shifted slices zipped together, so each text costs
+    n linear slices rather than one slice per position.
+    """
+    count = F.greatest(F.size(w) - F.lit(n - 1), F.lit(0))
+    zipped = F.arrays_zip(*[F.slice(w, i + 1, count) for i in range(n)])
+    return F.when(F.size(w) >= n, F.array_distinct(F.transform(zipped, lambda t: F.xxhash64(t))))
 
 
 def minhash_bands(shingles: Column, bands: int = LSH_BANDS, rows: int = LSH_ROWS) -> Column:
-    """One hash per band of a MinHash signature of ``bands * rows`` seeded hash functions."""
-    sig = [F.array_min(F.transform(shingles, _seeded_hash(s))) for s in range(bands * rows)]
-    return F.array(*[F.xxhash64(*sig[b * rows : (b + 1) * rows]) for b in range(bands)])
+    """One hash per band of a MinHash signature of ``bands * rows`` multiply-shift hash functions.
+
+    The signature is computed per Arrow batch with numpy (one vectorised pass over each text's
+    shingle hashes); the banding and bucket joins that use it stay in Spark.  The function body
+    only refers to numpy and pandas, so executors need nothing of this package to run it.
+    """
+    count = bands * rows
+
+    @F.pandas_udf("array<bigint>")
+    def band_hashes(s: pd.Series) -> pd.Series:
+        rng = np.random.default_rng(7)
+        mult = rng.integers(1, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64) | np.uint64(1)
+        add = rng.integers(0, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64)
+        mix = np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        out = []
+        with np.errstate(over="ignore"):
+            for keys in s:
+                x = np.asarray(keys, dtype=np.int64).astype(np.uint64)
+                sig = ((x[:, None] * mult[None, :] + add[None, :]) >> np.uint64(32)).min(axis=0)
+                out.append((sig.reshape(bands, rows) * mix[None, :]).sum(axis=1).astype(np.int64))
+        return pd.Series(out)
+
+    return band_hashes(shingles)
 
 
 def jaccard(a: Column, b: Column) -> Column:
@@ -114,49 +133,53 @@ def near_duplicate_opinions(
 ) -> DataFrame:
     """Pairs of opinions whose 5-word shingle sets have Jaccard similarity >= ``threshold``.
 
-    Identical texts are collapsed to one representative first (their pairs have similarity 1).
-    Representatives are bucketed by MinHash bands (locality-sensitive hashing); texts sharing a
-    bucket become candidates and every candidate's similarity is computed exactly from the two
-    shingle sets, so no reported pair is below the threshold.  With 20 bands of 5 rows a pair of
-    similarity 0.9 is missed with probability about 2e-8.
+    One map-side pass over the texts keeps, per opinion, only a text fingerprint and the MinHash
+    band hashes (locality-sensitive hashing with 20 bands of 5 rows: a pair of similarity 0.9 is
+    missed with probability about 2e-8).  Identical texts collapse to one representative, whose
+    pairs with the other copies have similarity 1 and come from an equi-join on the fingerprint
+    (AQE splits a hot fingerprint).  Representatives sharing a band bucket become candidates;
+    only the candidates' shingle sets are rebuilt from the texts, so every reported similarity is
+    the exact Jaccard and no pair below the threshold is reported.
     """
     require_checkpoint_dir(opinions.sparkSession)
-    ops = distinct_texted_opinions(opinions).select(
-        "opinion_id", text_fingerprint(F.col("opinion_text")).alias("fp"), shingle_set(F.col("opinion_text")).alias("s")
-    ).where(F.col("s").isNotNull())
-    groups = ops.groupBy("fp").agg(
-        F.min("opinion_id").alias("rep"),
-        F.array_sort(F.collect_list("opinion_id")).alias("members"),
-        F.first("s").alias("s"),
-    ).checkpoint()
-    banded = groups.select("rep", F.posexplode(minhash_bands(F.col("s"))).alias("band", "bucket"))
-    a = banded.alias("a")
-    b = banded.alias("b")
+    texts = distinct_texted_opinions(opinions).select(
+        "opinion_id", text_fingerprint(F.col("opinion_text")).alias("fp"), words("opinion_text").alias("w")
+    )
+    shingled = texts.select("opinion_id", "fp", shingle_set(F.col("w")).alias("s")).where(F.col("s").isNotNull())
+    signed = shingled.select("opinion_id", "fp", minhash_bands(F.col("s")).alias("bands")).checkpoint()
+    reps = signed.groupBy("fp").agg(F.min("opinion_id").alias("rep"), F.first("bands").alias("bands"))
+    members = signed.select("fp", "opinion_id").join(reps.select("fp", "rep"), "fp").select("rep", "opinion_id")
+
+    banded = reps.select("rep", F.posexplode("bands").alias("band", "bucket"))
     candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
+        banded.alias("a")
+        .join(banded.alias("b"), ["band", "bucket"])
         .where(F.col("a.rep") < F.col("b.rep"))
         .select(F.col("a.rep").alias("ra"), F.col("b.rep").alias("rb"))
         .distinct()
     )
-    sets = groups.select("rep", "s", "members")
+    needed = candidates.select(F.col("ra").alias("rep")).union(candidates.select(F.col("rb").alias("rep"))).distinct()
+    sets = shingled.join(needed, shingled["opinion_id"] == needed["rep"], "left_semi").select(
+        F.col("opinion_id").alias("rep"), "s"
+    )
     scored = (
-        candidates.join(sets.toDF("ra", "sa", "ma"), "ra")
-        .join(sets.toDF("rb", "sb", "mb"), "rb")
-        .select("ma", "mb", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
+        candidates.join(sets.toDF("ra", "sa"), "ra")
+        .join(sets.toDF("rb", "sb"), "rb")
+        .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    across = scored.select(
-        F.explode("ma").alias("x"), "mb", "similarity"
-    ).select("x", F.explode("mb").alias("y"), "similarity")
+    across = (
+        scored.join(members.toDF("ra", "x"), "ra")
+        .join(members.toDF("rb", "y"), "rb")
+        .select("x", "y", "similarity")
+    )
     within = (
-        groups.where(F.size("members") >= 2)
-        .select(F.col("members").alias("m"))
-        .select(F.posexplode("m").alias("i", "x"), "m")
-        .select("x", F.explode(F.slice("m", F.col("i") + 2, F.size("m"))).alias("y"))
-        .withColumn("similarity", F.lit(1.0))
+        members.alias("a")
+        .join(members.alias("b"), "rep")
+        .where(F.col("a.opinion_id") < F.col("b.opinion_id"))
+        .select(F.col("a.opinion_id").alias("x"), F.col("b.opinion_id").alias("y"), F.lit(1.0).alias("similarity"))
     )
-    pairs = across.unionByName(within)
-    return pairs.select(
+    return across.unionByName(within).select(
         F.least("x", "y").alias("opinion_a"), F.greatest("x", "y").alias("opinion_b"), "similarity"
     )
 

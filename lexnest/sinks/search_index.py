@@ -16,6 +16,7 @@ import json
 import os
 import ssl
 import urllib.error
+import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Iterator
@@ -106,7 +107,9 @@ class FileTransport:
     """Captures bulk requests as files; rejects items a real index would (bad JSON, bad ids)."""
 
     def __init__(self, options: dict[str, str]):
-        self.folder = options["path"].rstrip("/")
+        folder = options["path"].rstrip("/")
+        # A local folder may come as a 'file:' URI (as Spark reports its checkpoint folder).
+        self.folder = urllib.parse.urlparse(folder).path if folder.startswith("file:") else folder
         self.index = options["index"]
 
     def ensure_index(self) -> None:
