@@ -352,3 +352,12 @@ SELECT p.court_id, p.dockets, p.dockets / (SELECT count(*) FROM dockets) AS shar
        p.court_id IN (SELECT id FROM courts) AS known, coalesce(c.cases, 0) AS cases
 FROM per_court p LEFT JOIN cases c ON p.court_id = c.court_id
 """
+
+
+# Reference SQL (DuckDB dialect) for cases_per_docket.
+CASES_PER_DOCKET_SQL = """
+SELECT docket_id, count(DISTINCT id) AS cases, list_sort(list(DISTINCT id)) AS case_ids,
+       docket_id IN (SELECT id FROM dockets) AS in_dockets
+FROM opinion_clusters WHERE blocked = 'f'
+GROUP BY docket_id HAVING count(DISTINCT id) >= 2
+"""

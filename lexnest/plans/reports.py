@@ -219,3 +219,24 @@ def opinion_length_quantiles(records: DataFrame, accuracy: int = 10_000) -> Data
         F.element_at(F.array(*[F.lit(q) for q in LENGTH_QUANTILES]), F.col("i") + 1).alias("q"),
         F.col("chars").cast("int").alias("chars"),
     )
+
+
+# Reference SQL (DuckDB dialect) for status_mix_by_court_type: records are publishable case rows
+# joined to their docket's court (a repeated lookup name repeats the record).
+STATUS_MIX_BY_COURT_TYPE_SQL = """
+WITH known AS (
+    SELECT c.id AS court_id, c.jurisdiction AS court_type
+    FROM courts c JOIN court_info i ON c.full_name = i.court_full_name
+),
+docket_types AS (
+    SELECT d.id AS docket_id, k.court_type FROM dockets d LEFT JOIN known k ON d.court_id = k.court_id
+),
+recs AS (
+    SELECT t.court_type, oc.precedential_status
+    FROM opinion_clusters oc LEFT JOIN docket_types t ON oc.docket_id = t.docket_id
+    WHERE oc.blocked = 'f'
+)
+SELECT court_type, precedential_status, count(*) AS cases,
+       count(*) / sum(count(*)) OVER (PARTITION BY court_type) AS share
+FROM recs GROUP BY court_type, precedential_status
+"""

@@ -143,3 +143,14 @@ def export_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("old") != F.col("new"), "changed")
     )
     return both.select("id", change.alias("change")).where(F.col("change").isNotNull())
+
+
+# Reference SQL (DuckDB dialect) for latest_cluster_versions; arg_max_null keeps a null blocked
+# value of the latest row, as max_by does.
+LATEST_CLUSTER_VERSIONS_SQL = """
+SELECT id, max(date_modified) AS latest_modified, count(*) AS rows,
+       count(DISTINCT date_modified) AS versions,
+       arg_max_null(blocked, date_modified) AS blocked,
+       coalesce(arg_max_null(blocked, date_modified) = 'f', false) AS publishable
+FROM opinion_clusters GROUP BY id
+"""
