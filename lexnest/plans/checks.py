@@ -361,3 +361,28 @@ SELECT docket_id, count(DISTINCT id) AS cases, list_sort(list(DISTINCT id)) AS c
 FROM opinion_clusters WHERE blocked = 'f'
 GROUP BY docket_id HAVING count(DISTINCT id) >= 2
 """
+
+
+# Reference SQL (DuckDB dialect) for orphan_children: six rows, zero counts included.
+ORPHAN_CHILDREN_SQL = """
+WITH status_of AS (
+    SELECT id, CASE WHEN bool_or(blocked IS NOT DISTINCT FROM 'f') THEN 'exported' ELSE 'blocked' END AS status
+    FROM opinion_clusters GROUP BY id
+),
+children AS (
+    SELECT 'opinions' AS child, cluster_id FROM opinions
+    UNION ALL
+    SELECT 'citations' AS child, cluster_id FROM citations
+),
+labelled AS (
+    SELECT c.child, coalesce(s.status, 'unknown') AS status, c.cluster_id
+    FROM children c LEFT JOIN status_of s ON c.cluster_id = s.id
+),
+grid AS (
+    SELECT child, status FROM (VALUES ('opinions'), ('citations')) a(child),
+                              (VALUES ('exported'), ('blocked'), ('unknown')) b(status)
+)
+SELECT g.child, g.status, count(l.cluster_id) AS rows, count(DISTINCT l.cluster_id) AS cases
+FROM grid g LEFT JOIN labelled l ON g.child = l.child AND g.status = l.status
+GROUP BY g.child, g.status
+"""

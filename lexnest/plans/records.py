@@ -179,3 +179,32 @@ SELECT c.id AS court_id, c.short_name AS court_short_name, c.full_name AS court_
        c.jurisdiction AS court_type, i.jurisdiction AS court_jurisdiction
 FROM courts c JOIN court_info i ON c.full_name = i.court_full_name
 """
+
+
+# Reference SQL (DuckDB dialect) for docket_courts: every docket, once per matching known court.
+DOCKET_COURTS_SQL = """
+WITH known AS (
+    SELECT c.id AS court_id, c.short_name AS court_short_name, c.full_name AS court_full_name,
+           c.jurisdiction AS court_type, i.jurisdiction AS court_jurisdiction
+    FROM courts c JOIN court_info i ON c.full_name = i.court_full_name
+)
+SELECT d.id AS docket_id, d.court_id, k.court_short_name, k.court_full_name, k.court_type,
+       k.court_jurisdiction
+FROM dockets d LEFT JOIN known k ON d.court_id = k.court_id
+"""
+
+# Reference SQL (DuckDB dialect) for case_courts: publishable case rows with their docket's court.
+CASE_COURTS_SQL = """
+WITH known AS (
+    SELECT c.id AS court_id, c.short_name AS court_short_name, c.full_name AS court_full_name,
+           c.jurisdiction AS court_type, i.jurisdiction AS court_jurisdiction
+    FROM courts c JOIN court_info i ON c.full_name = i.court_full_name
+),
+dc AS (
+    SELECT d.id AS docket_id, k.court_short_name, k.court_full_name, k.court_type, k.court_jurisdiction
+    FROM dockets d LEFT JOIN known k ON d.court_id = k.court_id
+)
+SELECT oc.id, dc.court_short_name, dc.court_full_name, dc.court_type, dc.court_jurisdiction
+FROM opinion_clusters oc LEFT JOIN dc ON oc.docket_id = dc.docket_id
+WHERE oc.blocked = 'f'
+"""
