@@ -386,3 +386,15 @@ SELECT g.child, g.status, count(l.cluster_id) AS rows, count(DISTINCT l.cluster_
 FROM grid g LEFT JOIN labelled l ON g.child = l.child AND g.status = l.status
 GROUP BY g.child, g.status
 """
+
+
+# Reference SQL (DuckDB dialect) for citation_label_index.
+CITATION_LABEL_INDEX_SQL = """
+WITH labelled AS (
+    SELECT cluster_id, concat_ws(' ', volume, reporter, page) AS label FROM citations
+    WHERE cluster_id IN (SELECT id FROM opinion_clusters WHERE blocked = 'f')
+)
+SELECT label, list_sort(list(DISTINCT cluster_id)) AS case_ids, count(*) AS rows,
+       count(DISTINCT cluster_id) >= 2 AS shared
+FROM labelled WHERE label <> '' GROUP BY label
+"""
