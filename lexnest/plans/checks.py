@@ -19,7 +19,7 @@ from lexnest.operators.entities import (
     is_publishable,
 )
 from lexnest.operators.nesting import broadcast_if_small
-from lexnest.plans.records import COURT_BROADCAST_MAX_ROWS, case_courts
+from lexnest.plans.records import CASE_COURTS_SQL, COURT_BROADCAST_MAX_ROWS, case_courts
 from lexnest.tables import CaseTables
 
 _TRIM = "^\\s+|\\s+$"
@@ -398,3 +398,21 @@ SELECT label, list_sort(list(DISTINCT cluster_id)) AS case_ids, count(*) AS rows
        count(DISTINCT cluster_id) >= 2 AS shared
 FROM labelled WHERE label <> '' GROUP BY label
 """
+
+
+# Reference SQL (DuckDB dialect) for referential_gaps.
+REFERENTIAL_GAPS_SQL = f"""
+WITH cases AS (SELECT * FROM opinion_clusters WHERE blocked = 'f'),
+case_courts AS ({CASE_COURTS_SQL}),
+names AS (SELECT court_full_name, count(*) AS n FROM court_info GROUP BY court_full_name)
+SELECT 'cases_without_docket' AS measure,
+       (SELECT count(*) FROM cases c WHERE NOT EXISTS (SELECT 1 FROM dockets d WHERE d.id = c.docket_id)) AS value
+UNION ALL SELECT 'dockets_unknown_court',
+       (SELECT count(*) FROM dockets d WHERE NOT EXISTS (SELECT 1 FROM courts c WHERE c.id = d.court_id))
+UNION ALL SELECT 'courts_missing_lookup',
+       (SELECT count(*) FROM courts c WHERE NOT EXISTS (SELECT 1 FROM court_info i WHERE i.court_full_name = c.full_name))
+UNION ALL SELECT 'lookup_names_repeated', (SELECT count(*) FROM names WHERE n >= 2)
+UNION ALL SELECT 'lookup_names_unused',
+       (SELECT count(*) FROM names n WHERE NOT EXISTS (SELECT 1 FROM courts c WHERE c.full_name = n.court_full_name))
+UNION ALL SELECT 'cases_without_court', (SELECT count(*) FROM case_courts WHERE court_full_name IS NULL)
+"""
