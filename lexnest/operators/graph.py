@@ -9,6 +9,8 @@ last written state instead of replaying all steps.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,24 @@ from pyspark.sql import functions as F
 STEPS_PER_CHECK = 8
 
 
-def require_checkpoint_dir(spark: SparkSession) -> None:
-    """Fail early, with the setting's name, when no checkpoint folder is configured."""
+def require_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, registered with the SparkContext.
+
+    The folder comes from ``spark.checkpoint.dir``.  Only when that is unset and Spark runs in
+    local mode (one machine, so a local folder is shared by every task) a new folder of its own is
+    taken; on a cluster the job fails early, naming the setting.
+    """
     sc = spark.sparkContext
-    if sc.getCheckpointDir():
-        return
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return
-    raise ValueError(
-        "iterative graph jobs need a shared checkpoint folder: set spark.checkpoint.dir"
-    )
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="lexnest-checkpoints-")
+    if not configured:
+        raise ValueError("jobs that checkpoint or write intermediate tables need spark.checkpoint.dir")
+    sc.setCheckpointDir(configured)
+    return sc.getCheckpointDir()
 
 
 def _partitions(spark: SparkSession) -> int:

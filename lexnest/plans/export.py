@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexnest.operators.graph import require_checkpoint_dir
 from lexnest.plans.records import assemble_case_records
 from lexnest.sinks.files import CODEC, MAX_FILES, export_case_jsonl, write_case_parquet
 from lexnest.sources.csv_dump import read_court_lookup_csv
@@ -43,10 +44,7 @@ DATASET_TABLES = {
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the session's shared checkpoint folder."""
-    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    return f"{require_checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def choose_dumps(spark: SparkSession, dump_dir: str) -> dict[str, str]:
