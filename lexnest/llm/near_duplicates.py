@@ -26,6 +26,8 @@ TREES = 20
 # Signature values shared in a node: two sets of similarity 0.75 meet at the first level of some
 # tree in all but 2 of 100,000 cases.
 LEVELS = (3, 6)
+# Sets of one group that are held in memory together, about.
+BLOCK_SETS = 1000
 _MULTIPLIERS = mix(np.arange(1, TREES * max(LEVELS) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _SHIFTS = mix(_MULTIPLIERS)
 
@@ -100,6 +102,57 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return compare(a, b)
 
 
+def _links_between_groups(groups: DataFrame, met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that leaders missed: documents that meet a larger group in a node, against all its members.
+
+    In crowded regions a document may be linked with a few members of a group and not with its
+    leaders.  Every node with several groups sends the documents outside its largest one, and those
+    outside its two largest ones, to that group.  Its members are compared in blocks, and a block
+    answers with one link for each document at most.
+    """
+    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    labelled = met.join(groups.join(sizes, "label"), "id")
+    asking, rest = [], labelled
+    for _ in range(2):
+        largest = rest.groupBy("node").agg(F.max(F.struct("size", "label")).alias("top"), F.min("label").alias("a"), F.max("label").alias("b"))
+        rest = saved(rest.join(largest.where("a < b").select("node", "top"), "node").where("label != top.label"))
+        asking.append(rest.select("id", F.col("top.label").alias("label"), F.col("top.size").alias("size")))
+        rest = rest.drop("top")
+    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    asked = asking[0].union(asking[1]).distinct().withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    fresh = lambda df: df.select(*[F.col(c).alias(c) for c in ("label", "block", "id", "set")])
+    asked = fresh(asked.join(sets, "id"))
+    wanted = asking[0].union(asking[1]).select("label", "size").distinct()
+    held = (
+        groups.join(wanted, "label")
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_SETS)).cast("int"))
+        .join(sets, "id")
+    )
+
+    def compare(held: pa.Table, asked: pa.Table) -> pa.Table:
+        found = []
+        if held.num_rows and asked.num_rows:
+            own = [np.frombuffer(x, np.uint64) for x in held.column("set").to_pylist()]
+            sizes = np.array([len(x) for x in own])
+            flat, owner = np.concatenate(own), np.repeat(np.arange(len(own)), sizes)
+            order = np.argsort(flat, kind="stable")
+            flat, owner, ids = flat[order], owner[order], held.column("id").to_numpy()
+            for one, data in zip(asked.column("id").to_pylist(), asked.column("set").to_pylist()):
+                shingles = np.frombuffer(data, np.uint64)
+                first, last = np.searchsorted(flat, shingles), np.searchsorted(flat, shingles, side="right")
+                n = last - first
+                places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+                both = np.bincount(owner[places], minlength=len(own))
+                alike = np.flatnonzero(100 * both >= percent * (sizes + len(shingles) - both))
+                if len(alike):
+                    found.append((one, int(ids[alike[0]])))
+        src, dst = zip(*found) if found else ((), ())
+        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+    keys = ("label", "block")
+    return saved(fresh(held).groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "src bigint, dst bigint"))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets share ``percent`` of their union or more, directly or through others.
 
@@ -118,7 +171,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     leaders = members.groupBy("node").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     pairs = saved(members.join(leaders, "node").where("leader < id").select("id", "leader").distinct())
 
-    asked = pairs.select("id").union(pairs.select(F.col("leader").alias("id"))).distinct()
+    asked = saved(pairs.select("id").union(pairs.select(F.col("leader").alias("id"))).distinct())
     texts = rows.join(asked, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
     sets = saved(texts.select("id", _shingle_bytes(F.col("text")).alias("set")))
     leader_sets = sets.select(F.col("id").alias("leader"), F.col("set").alias("leader_set"))
@@ -128,8 +181,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         .where(_alike(F.col("set"), F.col("leader_set"), percent))
         .select(F.col("id").alias("src"), F.col("leader").alias("dst"))
     )
-    nodes = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
-    groups = connected_components(nodes, links)
+    groups = connected_components(asked, links)
+    met = saved(members.join(asked, "id", "left_semi").join(leaders.select("node"), "node"))
+    while True:
+        more = _links_between_groups(groups, met, sets, percent)
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        groups = connected_components(asked, links)
     named = classes.join(groups, "id", "left").select(
         "set_id", "n_shingles", F.coalesce("label", "id").alias("component_id")
     )
