@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import heapq
 import json
-import re
 import zlib
 from collections import defaultdict
 from functools import cache
@@ -20,37 +19,25 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from lexnest.llm.word_arrays import saved
 
 # How the byte-level vocabulary splits a text before merging bytes.
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A longer unbroken run of one kind goes to the slower tokenizer, whose time stays in proportion.
-LONG_RUN = re.compile(r"\s{2000}|\S{2000}")
 # Pieces of equal length that are ranked in one task, about.
 ROWS_PER_RANK_GROUP = 50_000
 
 
 @cache
-def _encoders(definition: str) -> tuple[tiktoken.Encoding, Tokenizer]:
-    """Two tokenizers with the vocabulary of a byte-level BPE definition; both give the same ids."""
+def byte_encoder(definition: str) -> tiktoken.Encoding:
+    """An encoder for the vocabulary of a byte-level BPE definition in JSON; it gives the same ids, faster."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     spec = json.loads(definition)
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in t): i for t, i in spec["model"]["vocab"].items() if t not in special}
-    fast = tiktoken.Encoding("vocabulary", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return fast, Tokenizer.from_str(definition)
-
-
-def token_ids(text: str, definition: str) -> np.ndarray:
-    """Ids of a text, without special tokens around it."""
-    fast, plain = _encoders(definition)
-    if LONG_RUN.search(text):
-        return np.array(plain.encode(text, add_special_tokens=False).ids, dtype="<u4")
-    return np.array(fast.encode(text, allowed_special="all"), dtype="<u4")
+    return tiktoken.Encoding("vocabulary", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
@@ -68,10 +55,11 @@ def token_pieces(text: Column, tokenizer_file: str, max_tokens: int, end_id: int
 
     @F.arrow_udf(PIECES)
     def cut(column: pa.Array) -> pa.Array:
+        encoder = byte_encoder(definition)  # once a batch: finding it compares whole definitions
         parts: list[tuple] = []
         ends = [0]
         for value in column:
-            ids = np.append(token_ids(value.as_py() or "", definition), np.uint32(end_id)).astype("<u4")
+            ids = np.array([*encoder.encode(value.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
             for start in range(0, len(ids), max_tokens):
                 piece = ids[start : start + max_tokens]
                 parts.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
