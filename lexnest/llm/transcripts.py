@@ -92,9 +92,11 @@ def fit_speakers(transcripts: DataFrame, text_col: str, states_col: str) -> Spea
 
     known = transcripts.select(F.col(text_col).alias("text"), F.col(states_col).cast("array<int>").alias("states")).dropna()
     sums = known.mapInArrow(count, "s bigint, c bigint, n bigint").groupBy("s", "c").agg(F.sum("n").alias("n")).collect()
-    table = np.full((n, width), 0.1)
+    table = np.zeros((n, width))
     for row in sums:
-        table[row["s"], row["c"]] += row["n"]
+        table[row["s"], row["c"]] = row["n"]
+    never = table.sum(axis=1) == 0
+    table += 0.1
     share = lambda part: np.log(part / part.sum(axis=-1, keepdims=True))
     change = share(table[:, 1 : 1 + n])
     first = share(table[:, 0])
@@ -103,6 +105,8 @@ def fit_speakers(transcripts: DataFrame, text_col: str, states_col: str) -> Spea
             if not opens and role != next_role:
                 change[i, j] = -np.inf  # only the speaker can continue a turn
     first[[not opens for _, opens in STATES]] = -np.inf
+    if not never.all():  # a role that no training text has is not guessed
+        first[never] = change[:, never] = -np.inf
     cuts = np.cumsum([1 + n, *SIZES])
     return SpeakerModel(first, change, tuple(share(table[:, a:b]) for a, b in zip(cuts, cuts[1:])))
 
