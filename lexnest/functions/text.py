@@ -10,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A markup tag: '<', then at least one character that is not a line terminator, up to the first
-# '>'.  The excluded characters are the line terminators of Java's '.' (LF, CR, NEL, LS, PS), so a
-# tag that spans a line break is kept and a lone '<' stays.
-TAG_PATTERN = "<[^\\n\\r\\u0085\\u2028\\u2029]+?>"
+# A markup tag; one that spans a line break is kept, and so is a lone '<'.
+TAG_PATTERN = "<.+?>"
 
 # A word: a maximal run of Unicode letters and digits.
 WORD_PATTERN = "[\\p{L}\\p{N}]+"

@@ -1,8 +1,9 @@
 """Iterative graph algorithms on DataFrames: PageRank and connected components.
 
-Both iterate joins and grouped aggregations.  Edges are hash-partitioned by their source once and
-reused by every step, so a step shuffles only the (small) per-node messages.  Every few steps the
-current state is written with ``checkpoint()`` to the session's checkpoint folder, which cuts the
+Both iterate joins and grouped aggregations and return only finished results.  Edges are computed
+once, however costly the query behind them.  A node with very many edges is no hot task: messages
+combine before they are shuffled, and adaptive execution splits the join.  Every few steps the current
+state is written with ``checkpoint()`` to the session's checkpoint folder, which cuts the
 lineage (the plan would otherwise grow with every step) and lets a lost executor resume from the
 last written state instead of replaying all steps.
 """
@@ -38,10 +39,6 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def _partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -54,20 +51,20 @@ def pagerank(
     ``nodes`` has ``id``; ``edges`` has distinct ``src``, ``dst`` pairs between nodes.  The fixed
     point rank = (1-d)/N + d * (M rank + D/N) equals y / sum(y) for the solution y of
     y = 1/N + d * M y (M the column-substochastic link matrix), which needs no global sum per
-    step.  Steps run until no normalised rank moves by more than ``tolerance`` / 10.
+    step.  Steps run until no normalised rank moves by more than ``tolerance`` / 10; ranks that still
+    move after ``max_steps`` raise an error.
     """
     spark = nodes.sparkSession
     require_checkpoint_dir(spark)
-    n_parts = _partitions(spark)
     n = nodes.count()
     if n == 0:
         return nodes.select("id", F.lit(0.0).alias("rank"))
-    node_ids = nodes.select("id").repartition(n_parts, "id").checkpoint()
+    node_ids = nodes.select("id").checkpoint()
+    edges = edges.select("src", "dst").checkpoint()
     out_degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     weighted = (
         edges.join(out_degree, "src")
         .select("src", "dst", (F.lit(damping) / F.col("deg")).alias("w"))
-        .repartition(n_parts, "src")
         .checkpoint()
     )
     base = 1.0 / n
@@ -92,30 +89,30 @@ def pagerank(
             .agg(F.sum("y").alias("total"), F.max(F.abs(F.col("y") - F.col("y0"))).alias("move"))
             .first()
         )
-        if stats["move"] / stats["total"] <= tolerance / 10 or steps >= max_steps:
+        if stats["move"] / stats["total"] <= tolerance / 10:
             return y.select("id", (F.col("y") / F.lit(stats["total"])).alias("rank"))
+        if steps >= max_steps:
+            raise RuntimeError(f"ranks still move after {steps} steps")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 10_000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node with the smallest node id of its (undirected) connected component.
 
     Min-label propagation with pointer jumping: each step a node takes the smallest label among
-    itself and its neighbours, then the label of that label.  ``nodes`` has ``id``; ``edges`` has
+    itself and its neighbours, then the label of that label, until no label changes.  ``nodes`` has ``id``; ``edges`` has
     ``src``, ``dst`` (either direction).
     """
     spark = nodes.sparkSession
     require_checkpoint_dir(spark)
-    n_parts = _partitions(spark)
+    edges = edges.select("src", "dst").checkpoint()
     both = (
-        edges.select("src", "dst")
+        edges
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .repartition(n_parts, "src")
         .checkpoint()
     )
-    labels = nodes.select("id", F.col("id").alias("label")).repartition(n_parts, "id").checkpoint()
-    steps = 0
+    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
     while True:
         prev = labels
         neighbour_min = (
@@ -131,12 +128,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_steps: int = 10
             hop.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
         ).select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
         labels = jumped.checkpoint()
-        steps += 1
         changed = (
             labels.join(prev.withColumnRenamed("label", "old"), "id")
             .where(F.col("label") != F.col("old"))
             .limit(1)
             .count()
         )
-        if changed == 0 or steps >= max_steps:
+        if changed == 0:
             return labels

@@ -11,27 +11,24 @@ from lexnest.operators.graph import connected_components, pagerank
 from lexnest.plans.checks import case_status, publishable_ids
 
 # An anchor whose href starts with '/opinion/{digits}/'; the digits are the cited case id.
-LINK_PATTERN = "<a\\b[^>]*?\\bhref\\s*=\\s*[\"']?/opinion/(\\d+)/"
+LINK_PATTERN = "<a\\b[^>]*?(?<![\\w-])href\\s*=\\s*[\"']?/opinion/(\\d+)/"
 
 
 def citation_links(opinions: DataFrame, opinion_clusters: DataFrame) -> DataFrame:
     """One row per opinion and cited case id, with the number of links and whether the case is known."""
-    distinct_ops = opinions.select("id", "cluster_id", "html_with_citations").dropDuplicates(["id"])
-    links = distinct_ops.select(
-        F.col("id").alias("opinion_id"),
-        F.col("cluster_id").alias("citing_case"),
-        F.explode(
-            F.regexp_extract_all("html_with_citations", F.lit(LINK_PATTERN), 1)
-        ).alias("cited"),
+    # Texts shrink to their links in the scan; only those are shuffled to drop repeated rows.
+    cited = F.transform(
+        F.regexp_extract_all("html_with_citations", F.lit(LINK_PATTERN), 1), lambda digits: digits.try_cast("bigint")
     )
-    per_pair = links.groupBy("opinion_id", "citing_case", "cited").agg(
+    linking = opinions.select("id", "cluster_id", cited.alias("cited")).where(F.size("cited") > 0).dropDuplicates(["id"])
+    links = linking.select(
+        F.col("id").alias("opinion_id"), F.col("cluster_id").alias("citing_case"), F.explode("cited").alias("cited_case")
+    )
+    per_pair = links.where(F.col("cited_case").isNotNull()).groupBy("opinion_id", "citing_case", "cited_case").agg(
         F.count(F.lit(1)).cast("int").alias("links")
     )
     known = opinion_clusters.select(F.col("id").alias("cited_case")).distinct()
-    typed = per_pair.select(
-        "opinion_id", "citing_case", F.col("cited").try_cast("bigint").alias("cited_case"), "links"
-    ).where(F.col("cited_case").isNotNull())
-    return typed.join(
+    return per_pair.join(
         known.withColumn("cited_known", F.lit(True)), "cited_case", "left"
     ).select(
         "opinion_id",

@@ -17,7 +17,7 @@ from lexnest.operators.graph import require_checkpoint_dir
 from lexnest.plans.records import assemble_case_records
 from lexnest.sinks.files import CODEC, MAX_FILES, export_case_jsonl, write_case_parquet
 from lexnest.sources.csv_dump import read_court_lookup_csv
-from lexnest.sources.files import list_folder
+from lexnest.sources.files import list_folder, path_exists
 from lexnest.sources.snapshots import (
     EXPORT_DATASETS,
     catalog_snapshots,
@@ -82,6 +82,9 @@ def export_case_dataset(
     dump_dir = dump_dir.rstrip("/")
     out = (out_dir or dump_dir).rstrip("/")
     paths = ExportPaths(f"{out}/{PARQUET_OUTPUT}", f"{out}/{JSONL_OUTPUT}")
+    for path in (paths.parquet, paths.jsonl):
+        if path_exists(spark, path):
+            raise FileExistsError(f"the export would replace {path}")
     records: DataFrame = assemble_case_records(staged_tables(spark, dump_dir))
     if explain:
         records.explain(extended=True)

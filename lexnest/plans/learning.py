@@ -1,7 +1,6 @@
 """Models over the export, trained and applied with Spark ML (JVM-side, distributed).
 
-* ``predict_precedential_status``: logistic regression on hashed words of the case and its
-  opinions plus court and count features; learns Published versus Unpublished from labelled cases
+* ``predict_precedential_status``: logistic regression on the court and on counts; learns Published versus Unpublished from labelled cases
   and predicts cases whose status is Unknown or missing.
 * ``opinion_topic_groups``: LDA topics over opinion word counts; each opinion gets its dominant
   topic and the topic's leading words.
@@ -14,7 +13,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
     CountVectorizer,
-    HashingTF,
     OneHotEncoder,
     StopWordsRemover,
     StringIndexer,
@@ -25,46 +23,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexnest.functions import array_len, words
+from lexnest.operators.graph import require_checkpoint_dir
 from lexnest.plans.text_mining import distinct_texted_opinions
 
 LABELS = ("Published", "Unpublished")
 TARGET_STATUSES = ("Unknown",)
-HASH_FEATURES = 1 << 14
-
-_TEXT_FIELDS = (
-    "case_name", "case_name_full", "judges", "attorneys", "nature_of_suit", "posture", "syllabus",
-    "headnotes", "summary", "disposition", "history", "headmatter", "arguments",
-)
 
 
 def status_features(records: DataFrame) -> DataFrame:
-    """One feature row per case id: words, court and counts (status itself excluded)."""
-    texts = F.concat_ws(
-        " ",
-        *[F.col(c) for c in _TEXT_FIELDS],
-        F.array_join(F.transform(F.coalesce("opinions", F.array()), lambda o: F.coalesce(o["opinion_text"], F.lit(""))), " "),
-        F.array_join(F.coalesce("citations", F.array()), " "),
-    )
-    return records.dropDuplicates(["id"]).select(
+    """One feature row per case id: court and counts.
+
+    The words of a case say nothing about its status beyond its court, and in a model they outweigh
+    the features that do.
+    """
+    features = records.select(
         "id",
         "precedential_status",
-        words(texts).alias("tokens"),
         F.coalesce("court_type", F.lit("?")).alias("court_type_f"),
         F.coalesce("court_full_name", F.lit("?")).alias("court_f"),
         F.log1p(F.greatest(F.coalesce("citation_count", F.lit(0)), F.lit(0)).cast("double")).alias("log_cites"),
         array_len("opinions").cast("double").alias("n_opinions"),
         array_len("citations").cast("double").alias("n_citations"),
-        F.coalesce(F.year("date_filed"), F.lit(1900)).cast("double").alias("year"),
     )
+    return features.dropDuplicates(["id"])
 
 
 def status_pipeline() -> Pipeline:
     stages = [
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=HASH_FEATURES, binary=True),
         StringIndexer(inputCols=["court_type_f", "court_f"], outputCols=["ct_i", "c_i"], handleInvalid="keep"),
         OneHotEncoder(inputCols=["ct_i", "c_i"], outputCols=["ct_v", "c_v"], handleInvalid="keep"),
         VectorAssembler(
-            inputCols=["tf", "ct_v", "c_v", "log_cites", "n_opinions", "n_citations"],
+            inputCols=["ct_v", "c_v", "log_cites", "n_opinions", "n_citations"],
             outputCol="features",
         ),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=0.02, maxIter=60),
@@ -94,7 +83,8 @@ def apply_status_model(model, features: DataFrame) -> DataFrame:
 
 def predict_precedential_status(records: DataFrame) -> DataFrame:
     """Predicted status (and its probability) for every case whose status is Unknown or null."""
-    feats = status_features(records).cache()
+    require_checkpoint_dir(records.sparkSession)
+    feats = status_features(records).checkpoint()
     model = fit_status_model(feats)
     targets = feats.where(
         F.col("precedential_status").isNull() | F.col("precedential_status").isin(*TARGET_STATUSES)
@@ -104,26 +94,45 @@ def predict_precedential_status(records: DataFrame) -> DataFrame:
 
 TOPICS = 8
 TOPIC_TERMS = 8
+# Words are counted in this many buckets, so the model keeps its size however many words there are.
+WORD_BUCKETS = 1 << 16
 
 
 def opinion_topic_groups(opinions: DataFrame, k: int = TOPICS, seed: int = 7) -> DataFrame:
-    """Each opinion's dominant LDA topic, its weight and the topic's leading words."""
-    docs = distinct_texted_opinions(opinions).select("opinion_id", words("opinion_text").alias("tokens"))
-    remover = StopWordsRemover(inputCol="tokens", outputCol="kept")
-    counts = CountVectorizer(inputCol="kept", outputCol="features", vocabSize=1 << 14, minDF=3.0)
+    """Each opinion's dominant LDA topic, its weight and the topic's leading words.
+
+    Every word counts.  A bucket of words is named by its most frequent one.  An opinion without
+    words has no topic.
+    """
+    spark = opinions.sparkSession
+    require_checkpoint_dir(spark)
+    bucket = lambda word: F.pmod(F.xxhash64(word), F.lit(WORD_BUCKETS)).cast("string")
+    texts = distinct_texted_opinions(opinions).select("opinion_id", words("opinion_text").alias("tokens"))
+    kept = StopWordsRemover(inputCol="tokens", outputCol="kept").transform(texts).select("opinion_id", "kept").checkpoint()
+    docs = kept.where(F.size("kept") > 0).select("opinion_id", F.transform("kept", bucket).alias("buckets"))
+    counts = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=WORD_BUCKETS, minDF=1.0)
     lda = LDA(k=k, maxIter=20, seed=seed, optimizer="online", featuresCol="features")
-    model = Pipeline(stages=[remover, counts, lda]).fit(docs)
-    vocab = model.stages[1].vocabulary
-    topics = model.stages[2].describeTopics(TOPIC_TERMS).select("topic", "termIndices").collect()
-    spark = docs.sparkSession
-    topic_terms = spark.createDataFrame(
-        [(int(r["topic"]), [vocab[i] for i in r["termIndices"]]) for r in topics],
-        "topic int, top_terms array<string>",
+    model = Pipeline(stages=[counts, lda]).fit(docs)
+    vocab = model.stages[0].vocabulary
+    leading = [
+        (int(r["topic"]), place, vocab[i])
+        for r in model.stages[1].describeTopics(TOPIC_TERMS).collect()
+        for place, i in enumerate(r["termIndices"])
+    ]
+    places = F.broadcast(spark.createDataFrame(leading, "topic int, place int, bucket string"))
+    names = (
+        kept.select(F.explode("kept").alias("word"))
+        .groupBy("word")
+        .count()
+        .withColumn("bucket", bucket(F.col("word")))
+        .groupBy("bucket")
+        .agg(F.max_by("word", F.struct("count", "word")).alias("word"))
     )
+    terms = F.transform(F.sort_array(F.collect_list(F.struct("place", "word"))), lambda t: t["word"])
+    topic_terms = names.join(places, "bucket").groupBy("topic").agg(terms.alias("top_terms"))
     mix = vector_to_array(F.col("topicDistribution"))
     scored = model.transform(docs).select(
-        "opinion_id",
-        F.array_position(mix, F.array_max(mix)).cast("int").alias("p"),
-        F.array_max(mix).alias("weight"),
-    ).select("opinion_id", (F.col("p") - 1).alias("topic"), "weight")
-    return scored.join(F.broadcast(topic_terms), "topic").select("opinion_id", "topic", "weight", "top_terms")
+        "opinion_id", (F.array_position(mix, F.array_max(mix)) - 1).cast("int").alias("topic"), F.array_max(mix).alias("weight")
+    )
+    named = scored.join(F.broadcast(topic_terms), "topic")
+    return kept.select("opinion_id").join(named, "opinion_id", "left").select("opinion_id", "topic", "weight", "top_terms")

@@ -173,9 +173,11 @@ def duplicate_lookup_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw case rows that cannot be read, with reasons."""
+    """Raw case rows that cannot be read, with reasons, written to a side table and read back."""
     t = _tables(spark, data_dir)
-    return checks.quarantine_bad_clusters(t.opinion_clusters, t.dockets)
+    target = scratch_folder(spark, "quarantined-cases.parquet")
+    checks.quarantine_bad_clusters(t.opinion_clusters, t.dockets).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def court_docket_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,14 +283,17 @@ def export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_case_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Build the export as of the cutoff, write it, then merge in every case changed since.
+    """Build the export as of the cutoff, write it, then write it anew with every case changed since.
 
     The result equals the current case records of the full tables; only changed cases are rebuilt.
     """
     t = _tables(spark, data_dir)
     target = target or scratch_folder(spark, "cases-as-of-cutoff.parquet")
     sinks.write_case_parquet(versions.current_case_records(versions.tables_as_of(t, REFRESH_CUTOFF)), target)
-    return versions.refresh_case_export(sinks.read_case_parquet(spark, target), t, REFRESH_CUTOFF)
+    refreshed = f"{target}-refreshed"
+    merged = versions.refresh_case_export(sinks.read_case_parquet(spark, target), t, REFRESH_CUTOFF)
+    sinks.write_case_parquet(merged, refreshed)
+    return sinks.read_case_parquet(spark, refreshed)
 
 
 # --- dump listings ----------------------------------------------------------------------------
@@ -413,10 +418,12 @@ SEARCH_INDEX = "cases"
 
 
 def load_case_search_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Send every case record to the search index (a file transport capturing the bulk requests)
+    """Write the export and send every record of it to the search index (a file transport capturing the bulk requests)
     and return the documents the index holds afterwards, parsed back into the record schema."""
     target = target or scratch_folder(spark, "search-index")
-    records = _records(spark, data_dir)
+    export = scratch_folder(spark, "cases.parquet")
+    sinks.write_case_parquet(_records(spark, data_dir), export)
+    records = sinks.read_case_parquet(spark, export)
     search_index.index_documents(records, SEARCH_INDEX, {"transport": "file", "path": target})
     return search_index.read_captured_documents(spark, target, records.schema)
 

@@ -208,3 +208,9 @@ SELECT oc.id, dc.court_short_name, dc.court_full_name, dc.court_type, dc.court_j
 FROM opinion_clusters oc LEFT JOIN dc ON oc.docket_id = dc.docket_id
 WHERE oc.blocked = 'f'
 """
+
+
+def record_hash(df: DataFrame):
+    """A 64-bit hash over every record column, nested values and element order included."""
+    # Hash functions skip nulls, so the values are first written out with their names.
+    return F.xxhash64(F.to_json(F.struct(*RECORD_COLUMNS), {"ignoreNullFields": "false"}))

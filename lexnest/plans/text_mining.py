@@ -111,13 +111,16 @@ def minhash_bands(shingles: Column, bands: int = LSH_BANDS, rows: int = LSH_ROWS
         rng = np.random.default_rng(7)
         mult = rng.integers(1, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64) | np.uint64(1)
         add = rng.integers(0, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64)
-        mix = np.arange(1, rows + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         out = []
         with np.errstate(over="ignore"):
             for keys in s:
                 x = np.asarray(keys, dtype=np.int64).astype(np.uint64)
                 sig = ((x[:, None] * mult[None, :] + add[None, :]) >> np.uint64(32)).min(axis=0)
-                out.append((sig.reshape(bands, rows) * mix[None, :]).sum(axis=1).astype(np.int64))
+                band = np.zeros(bands, dtype=np.uint64)
+                for value in sig.reshape(bands, rows).T:
+                    band = (band ^ value) * np.uint64(0x9E3779B97F4A7C15)
+                    band ^= band >> np.uint64(32)
+                out.append(band.astype(np.int64))
         return pd.Series(out)
 
     return band_hashes(shingles)

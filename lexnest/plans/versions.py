@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexnest.operators.entities import cluster_columns, is_publishable
-from lexnest.plans.records import RECORD_COLUMNS, nest_cases
+from lexnest.plans.records import RECORD_COLUMNS, nest_cases, record_hash
 from lexnest.tables import CaseTables
 
 
@@ -116,11 +116,6 @@ def refresh_case_export(existing: DataFrame, tables: CaseTables, cutoff: str) ->
     return kept.select(*RECORD_COLUMNS).unionByName(rebuilt.select(*RECORD_COLUMNS))
 
 
-def record_hash(df: DataFrame):
-    """A 64-bit hash over every record column, nested values and element order included."""
-    return F.xxhash64(*[F.col(c) for c in RECORD_COLUMNS])
-
-
 def export_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """Ids whose multiset of records differs between two exports: added, removed or changed.
 

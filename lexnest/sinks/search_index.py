@@ -169,11 +169,13 @@ class SearchIndexWriter(DataSourceWriter):
 
         for row in iterator:
             item = BulkItem(row[OP_COLUMN], row[ID_COLUMN], row[DOC_COLUMN])
+            # An action line with its id, and the document, as they go over the wire.
+            item_bytes = len((item.doc or "").encode()) + len(str(row[ID_COLUMN]).encode()) + 64
+            if batch and size + item_bytes > self.max_bytes:
+                flush()
             batch.append(item)
-            size += len(item.doc or "") + 64
+            size += item_bytes
             sent += 1
-            if size >= self.max_bytes:
-                flush()
         flush()
         return _Sent(sent)
 
