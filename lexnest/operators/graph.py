@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Steps planned between two convergence checks (and checkpoints).
 STEPS_PER_CHECK = 8
+# Rows in a partition of a written graph, about.  A small graph in few partitions writes few files.
+ROWS_PER_PARTITION = 200_000
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
@@ -39,6 +41,12 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` checkpointed, in no more partitions than its rows need."""
+    saved = df.checkpoint()
+    return saved.coalesce(1 + saved.count() // ROWS_PER_PARTITION)
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -104,35 +112,28 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """
     spark = nodes.sparkSession
     require_checkpoint_dir(spark)
-    edges = edges.select("src", "dst").checkpoint()
-    both = (
-        edges
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    edges = _written(edges.select("src", "dst"))
+    both = _written(
+        edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
         .where(F.col("src") != F.col("dst"))
         .distinct()
-        .checkpoint()
     )
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
+    labels = _written(nodes.select("id", F.col("id").alias("label")))
     while True:
-        prev = labels
         neighbour_min = (
             both.join(labels.withColumnRenamed("id", "src"), "src")
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("m"))
         )
         hop = labels.join(neighbour_min, "id", "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("m"), F.col("label"))).alias("label")
+            "id", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")
         )
         # Pointer jumping: adopt the label of the node named by the label.
-        jumped = hop.join(
-            hop.select(F.col("id").alias("label"), F.col("label").alias("ll")), "label", "left"
-        ).select("id", F.least(F.col("label"), F.coalesce(F.col("ll"), F.col("label"))).alias("label"))
-        labels = jumped.checkpoint()
-        changed = (
-            labels.join(prev.withColumnRenamed("label", "old"), "id")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
+        named = hop.select(F.col("id").alias("label"), F.col("label").alias("ll"))
+        jumped = hop.join(named, "label", "left").select(
+            "id", "old", F.least("label", F.coalesce("ll", "label")).alias("label")
         )
-        if changed == 0:
+        step = _written(jumped)
+        labels = step.select("id", "label")
+        if step.where("label != old").isEmpty():
             return labels
