@@ -108,7 +108,7 @@ def _links_between_groups(groups: DataFrame, met: DataFrame, sets: DataFrame, pe
     In crowded regions a document may be linked with a few members of a group and not with its
     leaders.  Every node with several groups sends the documents outside its largest one, and those
     outside its two largest ones, to that group.  Its members are compared in blocks, and a block
-    answers with one link for each document at most.
+    answers with one link for each document at most.  Links are returned between groups.
     """
     sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     labelled = met.join(groups.join(sizes, "label"), "id")
@@ -116,12 +116,12 @@ def _links_between_groups(groups: DataFrame, met: DataFrame, sets: DataFrame, pe
     for _ in range(2):
         largest = rest.groupBy("node").agg(F.max(F.struct("size", "label")).alias("top"), F.min("label").alias("a"), F.max("label").alias("b"))
         rest = saved(rest.join(largest.where("a < b").select("node", "top"), "node").where("label != top.label"))
-        asking.append(rest.select("id", F.col("top.label").alias("label"), F.col("top.size").alias("size")))
+        asking.append(rest.select("id", F.col("label").alias("own"), F.col("top.label").alias("label"), F.col("top.size").alias("size")))
         rest = rest.drop("top")
     blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
     asked = asking[0].union(asking[1]).distinct().withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    fresh = lambda df: df.select(*[F.col(c).alias(c) for c in ("label", "block", "id", "set")])
-    asked = fresh(asked.join(sets, "id"))
+    fresh = lambda df, name: df.select(*[F.col(c).alias(c) for c in ("label", "block", name, "set")])
+    asked = fresh(asked.join(sets, "id"), "own")
     wanted = asking[0].union(asking[1]).select("label", "size").distinct()
     held = (
         groups.join(wanted, "label")
@@ -136,21 +136,20 @@ def _links_between_groups(groups: DataFrame, met: DataFrame, sets: DataFrame, pe
             sizes = np.array([len(x) for x in own])
             flat, owner = np.concatenate(own), np.repeat(np.arange(len(own)), sizes)
             order = np.argsort(flat, kind="stable")
-            flat, owner, ids = flat[order], owner[order], held.column("id").to_numpy()
-            for one, data in zip(asked.column("id").to_pylist(), asked.column("set").to_pylist()):
+            flat, owner = flat[order], owner[order]
+            for own_label, label, data in zip(*[asked.column(c).to_pylist() for c in ("own", "label", "set")]):
                 shingles = np.frombuffer(data, np.uint64)
                 first, last = np.searchsorted(flat, shingles), np.searchsorted(flat, shingles, side="right")
                 n = last - first
                 places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
                 both = np.bincount(owner[places], minlength=len(own))
-                alike = np.flatnonzero(100 * both >= percent * (sizes + len(shingles) - both))
-                if len(alike):
-                    found.append((one, int(ids[alike[0]])))
+                if (100 * both >= percent * (sizes + len(shingles) - both)).any():
+                    found.append((own_label, label))
         src, dst = zip(*found) if found else ((), ())
         return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
 
     keys = ("label", "block")
-    return saved(fresh(held).groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "src bigint, dst bigint"))
+    return saved(fresh(held, "id").groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "src bigint, dst bigint"))
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -187,8 +186,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         more = _links_between_groups(groups, met, sets, percent)
         if more.isEmpty():
             break
-        links = links.union(more)
-        groups = connected_components(asked, links)
+        met_groups = more.select(F.col("src").alias("id")).union(more.select(F.col("dst").alias("id"))).distinct()
+        joined = connected_components(met_groups, more).select(F.col("id").alias("label"), F.col("label").alias("whole"))
+        groups = saved(groups.join(joined, "label", "left").select("id", F.coalesce("whole", "label").alias("label")))
     named = classes.join(groups, "id", "left").select(
         "set_id", "n_shingles", F.coalesce("label", "id").alias("component_id")
     )
