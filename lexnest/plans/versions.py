@@ -127,10 +127,10 @@ def export_diff(old: DataFrame, new: DataFrame) -> DataFrame:
             F.array_sort(F.collect_list("h")).alias("hs")
         )
 
-    o = fingerprints(old).withColumnRenamed("hs", "old")
-    n = fingerprints(new).withColumnRenamed("hs", "new")
-    both = o.join(n, o["id"].eqNullSafe(n["id"]), "full_outer").select(
-        F.coalesce(o["id"], n["id"]).alias("id"), "old", "new"
+    o = fingerprints(old).select(F.col("id").alias("old_id"), F.col("hs").alias("old"))
+    n = fingerprints(new).select(F.col("id").alias("new_id"), F.col("hs").alias("new"))
+    both = o.join(n, F.col("old_id").eqNullSafe(F.col("new_id")), "full_outer").select(
+        F.coalesce("old_id", "new_id").alias("id"), "old", "new"
     )
     change = (
         F.when(F.col("old").isNull(), "added")
