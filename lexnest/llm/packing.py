@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import zlib
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -40,6 +43,57 @@ def byte_encoder(definition: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("vocabulary", pat_str=WORD_SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+# White space as the word split sees it.
+_WHITE = r"[\s\x0b\x{85}\p{Z}]"
+
+
+@cache
+def _token_sizes(encoder: tiktoken.Encoding) -> np.ndarray:
+    """Bytes that each id stands for."""
+    sizes = np.zeros(encoder.n_vocab, dtype=np.int64)
+    known = encoder.token_byte_values()
+    sizes[[encoder.encode_single_token(token) for token in known]] = [len(token) for token in known]
+    return sizes
+
+
+def encode_texts(texts: pa.Array, encoder: tiktoken.Encoding) -> Iterator[np.ndarray]:
+    """The ids of each text.
+
+    No token reaches from a word into the white space after it.  Texts are therefore split at
+    spaces, and each different piece is encoded once, with the space before it.  Texts with longer
+    white space around a space or with special tokens are encoded as a whole.
+    """
+    special = "".join(f"|{re.escape(token)}" for token in sorted(encoder.special_tokens_set))
+    whole = pc.match_substring_regex(texts, f"{_WHITE} ({_WHITE}|$){special}")
+    pieces = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+    coded = pieces.values.dictionary_encode()
+    words = coded.dictionary
+
+    # Words that start or end with white space would run into their neighbours in the joined text.
+    rough = pc.match_substring_regex(words, f"^({_WHITE}|$)|{_WHITE}$")
+    smooth = pc.if_else(rough, "x", words)
+    text = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], smooth), " ")[0].as_py()
+    joined = encoder.encode_to_numpy(f" {text}", disallowed_special=())
+    word_ends = np.cumsum(pc.binary_length(smooth).to_numpy().astype(np.int64) + 1)
+    ends = np.searchsorted(np.cumsum(_token_sizes(encoder)[joined]), word_ends) + 1
+    heads = pc.if_else(whole, texts, pc.list_element(pieces, 0)).to_pylist()
+    alone = heads + [f" {word}" for word in words.filter(rough).to_pylist()]
+    own = [encoder.encode_to_numpy(text, allowed_special="all") for text in alone]
+
+    pool = np.concatenate([joined, *own])
+    sizes = np.concatenate([np.diff(ends, prepend=0), [len(ids) for ids in own]]).astype(np.int64)
+    place = np.arange(len(words))
+    place[rough.to_numpy(zero_copy_only=False)] = np.arange(len(words) + len(heads), len(sizes))
+    starts = np.cumsum(sizes) - sizes
+    entries, edges = coded.indices.to_numpy(), pieces.offsets.to_numpy()
+    for i, (first, last) in enumerate(zip(edges, edges[1:])):
+        entry = place[entries[first:last]]
+        entry[0] = len(words) + i
+        n = sizes[entry]
+        at = np.repeat(starts[entry] - np.cumsum(n) + n, n)
+        yield pool[at + np.arange(len(at))]
+
+
 PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
 
 
@@ -55,14 +109,13 @@ def token_pieces(text: Column, tokenizer_file: str, max_tokens: int, end_id: int
 
     @F.arrow_udf(PIECES)
     def cut(column: pa.Array) -> pa.Array:
-        encoder = byte_encoder(definition)  # once a batch: finding it compares whole definitions
         parts: list[tuple] = []
         ends = [0]
-        for value in column:
-            ids = np.array([*encoder.encode(value.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+        for text_ids in encode_texts(column.fill_null(""), byte_encoder(definition)) if len(column) else ():
+            ids = np.append(text_ids, end_id).astype("<u4")
             for start in range(0, len(ids), max_tokens):
                 piece = ids[start : start + max_tokens]
-                parts.append((start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
+                parts.append((start, len(piece), zlib.crc32(piece), len(ids)))
             ends.append(len(parts))
         names = ("start", "length", "ids_crc32", "doc_tokens")
         columns = np.array(parts, dtype=np.int64).reshape(-1, 4)
