@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 STEPS_PER_CHECK = 8
 # Rows in a partition of a written graph, about.  A small graph in few partitions writes few files.
 ROWS_PER_PARTITION = 200_000
+# Tasks that even a small graph is spread over between the joins of a step.
+LEAST_TASKS = 8
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
@@ -119,13 +121,16 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         .distinct()
     )
     labels = _written(nodes.select("id", F.col("id").alias("label")))
+    # Joins of a small graph are gathered in few tasks, or their many small files outgrow its data.
+    tasks = LEAST_TASKS + (both.count() + labels.count()) // ROWS_PER_PARTITION
     while True:
         neighbour_min = (
             both.join(labels.withColumnRenamed("id", "src"), "src")
+            .coalesce(tasks)
             .groupBy(F.col("dst").alias("id"))
             .agg(F.min("label").alias("m"))
         )
-        hop = labels.join(neighbour_min, "id", "left").select(
+        hop = labels.join(neighbour_min, "id", "left").coalesce(tasks).select(
             "id", F.col("label").alias("old"), F.least("label", F.coalesce("m", "label")).alias("label")
         )
         # Pointer jumping: adopt the label of the node named by the label.
@@ -133,7 +138,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         jumped = hop.join(named, "label", "left").select(
             "id", "old", F.least("label", F.coalesce("ll", "label")).alias("label")
         )
-        step = _written(jumped)
+        step = _written(jumped.coalesce(tasks))
         labels = step.select("id", "label")
         if step.where("label != old").isEmpty():
             return labels
