@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lexnest.llm.word_arrays import byte_slices, mix, run_hashes, saved, words_of
 from lexnest.operators.graph import connected_components
+from lexnest.operators.nesting import broadcast_if_small
 
 SHINGLE = 5
 TREES = 20
@@ -168,10 +169,11 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
 
     members = classes.select("id", "nodes").mapInArrow(_memberships, "node bigint, id bigint")
     leaders = members.groupBy("node").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    pairs = saved(members.join(leaders, "node").where("leader < id").select("id", "leader").distinct())
+    met = saved(members.join(leaders.select("node", "leader"), "node"))
+    pairs = saved(met.where("leader < id").select("id", "leader").distinct())
 
     asked = saved(pairs.select("id").union(pairs.select(F.col("leader").alias("id"))).distinct())
-    texts = rows.join(asked, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
+    texts = rows.join(broadcast_if_small(asked), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
     sets = saved(texts.select("id", _shingle_bytes(F.col("text")).alias("set")))
     leader_sets = sets.select(F.col("id").alias("leader"), F.col("set").alias("leader_set"))
     links = saved(
@@ -181,9 +183,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         .select(F.col("id").alias("src"), F.col("leader").alias("dst"))
     )
     groups = connected_components(asked, links)
-    met = saved(members.join(asked, "id", "left_semi").join(leaders.select("node"), "node"))
     while True:
-        more = _links_between_groups(groups, met, sets, percent)
+        more = _links_between_groups(groups, met.select("node", "id"), sets, percent)
         if more.isEmpty():
             break
         met_groups = more.select(F.col("src").alias("id")).union(more.select(F.col("dst").alias("id"))).distinct()
@@ -203,4 +204,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` without the near duplicates of a kept document; columns stay as they are."""
     gone = near_duplicates(docs, id_col=id_col, text_col=text_col).where("not kept").select(F.col(id_col).alias("gone_id"))
     rows = docs.select(F.struct("*").alias("doc"))
-    return rows.join(gone, F.col("doc").getField(id_col) == F.col("gone_id"), "left_anti").select("doc.*")
+    return rows.join(broadcast_if_small(saved(gone)), F.col("doc").getField(id_col) == F.col("gone_id"), "left_anti").select("doc.*")
