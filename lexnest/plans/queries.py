@@ -7,8 +7,9 @@ it.  The functions are thin recipes over the operators and plans of this package
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from lexnest.functions import code_points
 from lexnest.operators import entities
 from lexnest.plans import records as rec
 from lexnest.plans import checks, citation_graph, learning, reports, search, text_mining, versions
@@ -27,6 +28,10 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.assemble_case_records(_tables(spark, data_dir))
 
 
+def _court_opinions(tables: CaseTables, *values: Column | str) -> DataFrame:
+    return rec.case_opinions(rec.case_courts(tables), tables.opinions, *values)
+
+
 # --- clean entities and joins -------------------------------------------------------------
 
 
@@ -102,15 +107,16 @@ def export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opinion_text_stats_by_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opinion text sizes per court type."""
-    return reports.opinion_text_stats_by_court_type(_records(spark, data_dir))
+    ops = _court_opinions(_tables(spark, data_dir), code_points("opinion_text").alias("chars"))
+    return reports.opinion_text_stats_by_court_type(ops)
 
 
 def opinion_flags_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """OCR and per-curiam shares per filing decade."""
     t = _tables(spark, data_dir)
+    # Without courts: a court listed twice in the lookup would count its opinions twice.
     cases = entities.clean_clusters(t.opinion_clusters).select("id", "date_filed")
-    with_ops = cases.join(rec.opinion_arrays(t.opinions), on="id", how="left")
-    return reports.opinion_flags_by_decade(with_ops)
+    return reports.opinion_flags_by_decade(rec.case_opinions(cases, t.opinions, "ocr", "per_curiam"))
 
 
 def latest_cases_per_court(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,12 +131,14 @@ def citation_count_rank_in_court_type(spark: SparkSession, data_dir: str) -> Dat
 
 def longest_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten longest opinions of each court type."""
-    return reports.longest_opinions(_records(spark, data_dir), k=10)
+    ops = _court_opinions(_tables(spark, data_dir), "opinion_id", code_points("opinion_text").alias("chars"))
+    return reports.longest_opinions(ops, k=10)
 
 
 def opinion_type_mix_by_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opinion kinds against court type."""
-    return reports.opinion_type_mix_by_court_type(_records(spark, data_dir))
+    ops = _court_opinions(_tables(spark, data_dir), "type")
+    return reports.opinion_type_mix_by_court_type(ops)
 
 
 def status_mix_by_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +153,15 @@ def cases_by_jurisdiction_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_people_by_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct judges lines and authors per court type."""
-    return reports.approx_distinct_people_by_court_type(_records(spark, data_dir))
+    t = _tables(spark, data_dir)
+    cases = rec.cases_with_courts(entities.clean_clusters(t.opinion_clusters), t)
+    return reports.approx_distinct_people_by_court_type(cases, _court_opinions(t, "author_str"))
 
 
 def opinion_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate opinion length quantiles per court type."""
-    return reports.opinion_length_quantiles(_records(spark, data_dir))
+    ops = _court_opinions(_tables(spark, data_dir), code_points("opinion_text").alias("chars"))
+    return reports.opinion_length_quantiles(ops)
 
 
 

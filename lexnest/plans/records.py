@@ -12,7 +12,7 @@ The plan is one lazy DataFrame expression.  Join and shuffle layout:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -150,6 +150,15 @@ def cases_with_courts(clusters: DataFrame, tables: CaseTables) -> DataFrame:
     return clusters.join(courts, on="docket_id", how="left")
 
 
+def case_opinions(cases: DataFrame, opinions: DataFrame, *values: Column | str) -> DataFrame:
+    """``cases`` repeated for each of their opinions, with ``values`` of the cleaned opinion.
+
+    The values are taken in the scan, before anything is shuffled: a report on text lengths moves
+    numbers, not texts.
+    """
+    return cases.join(clean_opinions(opinions).select(F.col("cluster_id").alias("id"), *values), on="id")
+
+
 def case_courts(tables: CaseTables) -> DataFrame:
     """Each publishable case with the court names, type and jurisdiction of its docket."""
     clusters = clean_clusters(tables.opinion_clusters)

@@ -1,4 +1,4 @@
-"""Summaries over the assembled case records: totals, sizes, mixes and per-group top lists.
+"""Summaries over case records and their opinions: totals, sizes, mixes and per-group top lists.
 
 All of them aggregate with partial (map-side) aggregation before the shuffle, so a court type or
 jurisdiction holding a large share of the cases costs one pre-aggregated row per task, not a hot
@@ -47,12 +47,14 @@ def export_totals(records: DataFrame) -> DataFrame:
     return sums.selectExpr(stack)
 
 
-def opinion_text_stats_by_court_type(records: DataFrame) -> DataFrame:
-    """Opinion counts and text-size statistics per court type (null type its own group)."""
-    ops = opinion_rows(records, "court_type").withColumn("chars", code_points("opinion_text"))
-    return ops.groupBy("court_type").agg(
+def opinion_text_stats_by_court_type(opinions: DataFrame) -> DataFrame:
+    """Opinion counts and text-size statistics per court type (null type its own group).
+
+    ``opinions`` has ``court_type`` and ``chars``, which is null without a text.
+    """
+    return opinions.groupBy("court_type").agg(
         F.count(F.lit(1)).alias("opinions"),
-        F.count("opinion_text").alias("texted"),
+        F.count("chars").alias("texted"),
         F.coalesce(F.sum("chars"), F.lit(0)).cast("bigint").alias("chars_total"),
         F.min("chars").cast("int").alias("chars_min"),
         F.max("chars").cast("int").alias("chars_max"),
@@ -60,19 +62,16 @@ def opinion_text_stats_by_court_type(records: DataFrame) -> DataFrame:
     )
 
 
-def opinion_flags_by_decade(case_opinions: DataFrame) -> DataFrame:
+def opinion_flags_by_decade(opinions: DataFrame) -> DataFrame:
     """OCR and per-curiam shares of opinions per filing decade of their case.
 
-    ``case_opinions`` holds one row per clean case row with its ``date_filed`` and ``opinions``.
+    ``opinions`` has the case's ``date_filed`` and the flags ``ocr`` and ``per_curiam``.
     """
     year = F.year("date_filed")
-    ops = case_opinions.select(
-        (year - F.pmod(year, F.lit(10))).alias("decade"), F.explode("opinions").alias("op")
-    )
-    agg = ops.groupBy("decade").agg(
+    agg = opinions.groupBy((year - F.pmod(year, F.lit(10))).alias("decade")).agg(
         F.count(F.lit(1)).alias("opinions"),
-        F.count(F.when(F.col("op.ocr"), 1)).alias("ocr"),
-        F.count(F.when(F.col("op.per_curiam"), 1)).alias("per_curiam"),
+        F.count(F.when(F.col("ocr"), 1)).alias("ocr"),
+        F.count(F.when(F.col("per_curiam"), 1)).alias("per_curiam"),
     )
     return agg.select(
         "decade",
@@ -108,17 +107,14 @@ def citation_count_rank_in_court_type(records: DataFrame) -> DataFrame:
     return ranked.select("court_type", "id", "citation_count", "rank")
 
 
-def longest_opinions(records: DataFrame, k: int = 10) -> DataFrame:
-    """The k longest opinion texts of each court type (ties by opinion id)."""
+def longest_opinions(opinions: DataFrame, k: int = 10) -> DataFrame:
+    """The k longest opinion texts of each court type (ties by opinion id).
+
+    ``opinions`` has ``court_type``, the case's ``id``, ``opinion_id`` and ``chars``.
+    """
     ops = (
-        opinion_rows(records.where(F.col("court_type").isNotNull()), "court_type", "id")
-        .where(F.col("opinion_text").isNotNull())
-        .select(
-            "court_type",
-            "opinion_id",
-            F.col("id").alias("case_id"),
-            code_points("opinion_text").alias("chars"),
-        )
+        opinions.where(F.col("court_type").isNotNull() & F.col("chars").isNotNull())
+        .select("court_type", "opinion_id", F.col("id").alias("case_id"), "chars")
         .dropDuplicates(["court_type", "opinion_id"])
     )
     top = top_k_per_group(ops, ["court_type"], [F.col("chars").desc(), F.col("opinion_id").asc()], k)
@@ -134,11 +130,10 @@ OPINION_KINDS = (
 )
 
 
-def opinion_type_mix_by_court_type(records: DataFrame) -> DataFrame:
-    """Opinion kinds cross-tabulated against court type."""
-    ops = opinion_rows(records, "court_type")
+def opinion_type_mix_by_court_type(opinions: DataFrame) -> DataFrame:
+    """Opinion kinds (``type``) cross-tabulated against court type."""
     kinds = [code for code, _ in OPINION_KINDS]
-    return ops.groupBy("court_type").agg(
+    return opinions.groupBy("court_type").agg(
         *[F.count(F.when(F.col("type") == code, 1)).alias(name) for code, name in OPINION_KINDS],
         F.count(F.when(~F.col("type").isin(kinds) | F.col("type").isNull(), 1)).alias("other"),
         F.count(F.lit(1)).alias("total"),
@@ -180,16 +175,12 @@ def cases_by_jurisdiction_year(records: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_people_by_court_type(records: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_people_by_court_type(cases: DataFrame, opinions: DataFrame, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog estimates of distinct judges lines and opinion authors per court type."""
-    judges = records.groupBy("court_type").agg(
+    judges = cases.groupBy("court_type").agg(
         F.approx_count_distinct("judges", rsd).alias("judges")
     )
-    authors = (
-        opinion_rows(records, "court_type")
-        .groupBy("court_type")
-        .agg(F.approx_count_distinct("author_str", rsd).alias("authors"))
-    )
+    authors = opinions.groupBy("court_type").agg(F.approx_count_distinct("author_str", rsd).alias("authors"))
     return judges.join(authors, on=judges["court_type"].eqNullSafe(authors["court_type"]), how="left").select(
         judges["court_type"],
         judges["judges"].cast("bigint").alias("judges"),
@@ -201,14 +192,9 @@ def approx_distinct_people_by_court_type(records: DataFrame, rsd: float = 0.02)
 LENGTH_QUANTILES = (0.5, 0.9, 0.99)
 
 
-def opinion_length_quantiles(records: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and tail text lengths per court type (Greenwald-Khanna sketches)."""
-    ops = (
-        opinion_rows(records, "court_type")
-        .where(F.col("opinion_text").isNotNull())
-        .select("court_type", code_points("opinion_text").alias("chars"))
-    )
-    qs = ops.groupBy("court_type").agg(
+def opinion_length_quantiles(opinions: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and tail text lengths (``chars``) per court type (Greenwald-Khanna sketches)."""
+    qs = opinions.where(F.col("chars").isNotNull()).groupBy("court_type").agg(
         F.percentile_approx("chars", list(LENGTH_QUANTILES), accuracy).alias("values")
     )
     return qs.select(

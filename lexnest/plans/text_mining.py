@@ -69,12 +69,12 @@ def text_fingerprint(text: Column) -> Column:
 
 def exact_duplicate_opinions(opinions: DataFrame) -> DataFrame:
     """Texts shared by two or more opinion ids; only fingerprints are shuffled, not texts."""
-    ops = distinct_texted_opinions(opinions).where(F.col("opinion_text") != "").select(
+    ops = clean_opinions(opinions).where(F.col("opinion_text") != "").select(
         "opinion_id",
         "cluster_id",
         text_fingerprint(F.col("opinion_text")).alias("fp"),
         code_points("opinion_text").alias("chars"),
-    )
+    ).dropDuplicates(["opinion_id"])
     groups = ops.groupBy("fp").agg(
         F.min("opinion_id").alias("first_opinion_id"),
         F.array_sort(F.collect_list("opinion_id")).alias("opinion_ids"),
