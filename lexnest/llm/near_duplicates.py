@@ -3,10 +3,10 @@
 A document is the set of its 5-word shingles.  Each tree of the forest orders documents by a
 signature of its own; documents that share the first values of a signature meet in a node of that
 tree, and the deeper the node, the more alike they are.  In every node the document with the
-smallest id leads, and the others name it as a candidate, so each document is compared with those
-that share its longest prefixes: few candidates per tree in crowded regions as in empty ones, and
-never all pairs.  Candidates are confirmed on the full sets.  Documents with equal sets count as
-one until the end.
+smallest id leads, and the others name it as a candidate.  Where a node still holds several groups
+after that, its documents are joined on their rarest shingles, which finds every link that the
+leaders missed.  Candidates are confirmed on the full sets.  Documents with equal sets count as one
+until the end.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexnest.llm.word_arrays import byte_slices, mix, run_hashes, saved, words_of
@@ -27,8 +27,8 @@ TREES = 20
 # Signature values shared in a node: two sets of similarity 0.75 meet at the first level of some
 # tree in all but 2 of 100,000 cases.
 LEVELS = (3, 6)
-# Sets of one group that are held in memory together, about.
-BLOCK_SETS = 1000
+# Counters that tell rare shingles from common ones, a power of two.
+COUNTERS = 1 << 18
 _MULTIPLIERS = mix(np.arange(1, TREES * max(LEVELS) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 _SHIFTS = mix(_MULTIPLIERS)
 
@@ -103,54 +103,88 @@ def _alike(a: Column, b: Column, percent: int) -> Column:
     return compare(a, b)
 
 
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose sets ``id`` and ``other`` are alike enough."""
+    other_sets = sets.select(F.col("id").alias("other"), F.col("set").alias("other_set"))
+    alike = _alike(F.col("set"), F.col("other_set"), percent)
+    return pairs.join(sets, "id").join(other_sets, "other").where(alike).select(pairs.columns)
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many sets hold a shingle, about: counts by the low bits of the hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for one in byte_slices(batch.column(0)):
+                np.add.at(total, (one.view(np.uint64) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
+        places = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], ["place", "n"])
+
+    found = sets.select("set").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, dtype=np.uint32)
+    counts[found.column("place").to_numpy()] = np.minimum(found.column("n").to_numpy(), 2**32 - 1)
+    return counts
+
+
+def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """The shingles by which a set can be found, rarest first, with their ``place`` in that order.
+
+    Of two sets that are alike enough, the larger one has a shingle of the smaller one's ``first``
+    shingles among those returned.
+    """
+    counts = _shingle_counts(sets)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, places, sizes = [], [], []
+            for one in byte_slices(batch.column(2)):
+                shingles = one.view(np.uint64)
+                own = counts[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]
+                n = len(shingles)
+                order = np.argsort(own, kind="stable")[: n + percent * -n // 100 + 1]
+                # A shingle that is counted once is in no other set.
+                place = np.flatnonzero(own[order] > 1)
+                found.append(shingles[order[place]])
+                places.append(place)
+                sizes.append(n)
+            if found:
+                n_found = [len(x) for x in found]
+                size = np.repeat(np.array(sizes, dtype=np.int64), n_found)
+                place = np.concatenate(places).astype(np.int64)
+                first = place < size + 2 * percent * -size // (100 + percent) + 1
+                own = [np.repeat(batch.column(k).to_numpy(), n_found) for k in (0, 1)]
+                columns = [np.concatenate(found).view(np.int64), *own, size.astype(np.int32), place.astype(np.int32), first]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "id", "label", "size", "place", "first"])
+
+    schema = "shingle bigint, id bigint, label bigint, size int, place int, first boolean"
+    return sets.select("id", "label", "set").mapInArrow(rarest, schema)
+
+
 def _links_between_groups(groups: DataFrame, met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that leaders missed: documents that meet a larger group in a node, against all its members.
+    """All links between sets of different groups, among the sets that meet another group in a node.
 
-    In crowded regions a document may be linked with a few members of a group and not with its
-    leaders.  Every node with several groups sends the documents outside its largest one, and those
-    outside its two largest ones, to that group.  Its members are compared in blocks, and a block
-    answers with one link for each document at most.  Links are returned between groups.
+    Sets that are alike enough share one of their rarest shingles, so text that many documents have
+    in common brings none of them together.  The places of the shared shingles limit how many
+    others two sets can share; pairs that can share enough are confirmed.  Links are returned
+    between groups.
     """
-    sizes = groups.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    labelled = met.join(groups.join(sizes, "label"), "id")
-    asking, rest = [], labelled
-    for _ in range(2):
-        largest = rest.groupBy("node").agg(F.max(F.struct("size", "label")).alias("top"), F.min("label").alias("a"), F.max("label").alias("b"))
-        rest = saved(rest.join(largest.where("a < b").select("node", "top"), "node").where("label != top.label"))
-        asking.append(rest.select("id", F.col("label").alias("own"), F.col("top.label").alias("label"), F.col("top.size").alias("size")))
-        rest = rest.drop("top")
-    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
-    asked = asking[0].union(asking[1]).distinct().withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    fresh = lambda df, name: df.select(*[F.col(c).alias(c) for c in ("label", "block", name, "set")])
-    asked = fresh(asked.join(sets, "id"), "own")
-    wanted = asking[0].union(asking[1]).select("label", "size").distinct()
-    held = (
-        groups.join(wanted, "label")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.ceil(F.col("size") / BLOCK_SETS)).cast("int"))
-        .join(sets, "id")
+    labelled = met.join(groups, "id")
+    mixed = labelled.groupBy("node").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+    crowded = saved(labelled.join(mixed, "node").select("id", "label").distinct())
+    rarest = _rarest_shingles(sets.join(crowded, "id"), percent)
+    holders = Window.partitionBy("shingle")
+    between = rarest.withColumns({"a": F.min("label").over(holders), "b": F.max("label").over(holders)}).where("a < b")
+    larger = saved(between.drop("a", "b"))
+    smaller = larger.where("first").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "size", "place")])
+    ordered = "label != other_label and 100 * other_size >= {} * size and (other_size < size or other_size = size and other_id < id)"
+    shared = larger.join(smaller, "shingle").where(ordered.format(percent))
+    pairs = shared.groupBy("id", F.col("other_id").alias("other"), F.col("label").alias("src"), F.col("other_label").alias("dst")).agg(
+        (F.count(F.lit(1)) + F.least(F.first("size") - F.max("place"), F.first("other_size") - F.max("other_place")) - 1).alias("most"),
+        (F.first("size") + F.first("other_size")).alias("sizes"),
     )
-
-    def compare(held: pa.Table, asked: pa.Table) -> pa.Table:
-        found = []
-        if held.num_rows and asked.num_rows:
-            own = [np.frombuffer(x, np.uint64) for x in held.column("set").to_pylist()]
-            sizes = np.array([len(x) for x in own])
-            flat, owner = np.concatenate(own), np.repeat(np.arange(len(own)), sizes)
-            order = np.argsort(flat, kind="stable")
-            flat, owner = flat[order], owner[order]
-            for own_label, label, data in zip(*[asked.column(c).to_pylist() for c in ("own", "label", "set")]):
-                shingles = np.frombuffer(data, np.uint64)
-                first, last = np.searchsorted(flat, shingles), np.searchsorted(flat, shingles, side="right")
-                n = last - first
-                places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                both = np.bincount(owner[places], minlength=len(own))
-                if (100 * both >= percent * (sizes + len(shingles) - both)).any():
-                    found.append((own_label, label))
-        src, dst = zip(*found) if found else ((), ())
-        return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
-
-    keys = ("label", "block")
-    return saved(fresh(held, "id").groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(compare, "src bigint, dst bigint"))
+    likely = saved(pairs.where(f"{100 + percent} * most >= {percent} * sizes").select("id", "other", "src", "dst"))
+    return saved(_confirmed(likely, sets, percent).select("src", "dst").distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -175,18 +209,10 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     asked = saved(pairs.select("id").union(pairs.select(F.col("leader").alias("id"))).distinct())
     texts = rows.join(broadcast_if_small(asked), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
     sets = saved(texts.select("id", _shingle_bytes(F.col("text")).alias("set")))
-    leader_sets = sets.select(F.col("id").alias("leader"), F.col("set").alias("leader_set"))
-    links = saved(
-        pairs.join(sets, "id")
-        .join(leader_sets, "leader")
-        .where(_alike(F.col("set"), F.col("leader_set"), percent))
-        .select(F.col("id").alias("src"), F.col("leader").alias("dst"))
-    )
+    links = saved(_confirmed(pairs.withColumnRenamed("leader", "other"), sets, percent).select(F.col("id").alias("src"), F.col("other").alias("dst")))
     groups = connected_components(asked, links)
-    while True:
-        more = _links_between_groups(groups, met.select("node", "id"), sets, percent)
-        if more.isEmpty():
-            break
+    more = _links_between_groups(groups, met.select("node", "id"), sets, percent)
+    if not more.isEmpty():
         met_groups = more.select(F.col("src").alias("id")).union(more.select(F.col("dst").alias("id"))).distinct()
         joined = connected_components(met_groups, more).select(F.col("id").alias("label"), F.col("label").alias("whole"))
         groups = saved(groups.join(joined, "label", "left").select("id", F.coalesce("whole", "label").alias("label")))
