@@ -42,6 +42,15 @@ class SecretRule:
     least: int = 1
 
 
+# A private key runs through its END line.  If that is missing, it runs through its header fields and
+# through what follows in base64: long runs, and short ones at the end of a line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]{0,40}PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:\\[nr]|[\s\"'>|,])*+(?:(?:Proc-Type|DEK-Info|Version|Comment): (?:[^\n\\]|\\(?![nr]))*+"
+    r"|[A-Za-z0-9+/=]{20,}+|[A-Za-z0-9+/=]++(?=[\"',]*[^\S\n]*(?:\n|\\[nr]|\Z))))*+)"
+)
+
 SECRET_RULES = (
     SecretRule(
         "assign",
@@ -51,7 +60,7 @@ SECRET_RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", least=20),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("hosting_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
