@@ -2,7 +2,8 @@
 
 Text blocks with the same path of tags from the root belong to one part of a page design.  Parts
 that hold much text and punctuation per block are the article; menus, notices and link lists are
-not.  Scores are smoothed in page order, fused and compared with a threshold; the article is then
+not.  Parts that tags or names mark as furniture are left out, unless they hold the page's text.
+Scores are smoothed in page order, fused and compared with a threshold; the article is then
 the smallest section around the selected blocks, with its headings and short paragraphs.
 """
 
@@ -24,7 +25,7 @@ MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+(?:\"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)",
     re.DOTALL,
 )
-ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?(?=[\s/]|$)", re.I)
+ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
 
 # Elements whose content is never text of a page.
 RAW = frozenset("script style textarea title noscript template iframe svg math canvas object select".split())
@@ -57,6 +58,8 @@ CLOSED_BY = {
     "td": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
     "th": frozenset(["td", "th", "tr", "tbody", "tfoot"]),
 }
+# Sentences in parts that look like furniture count this much against other text.
+FURNITURE_WEIGHT = 0.1
 PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？¿¡…]")
 
 
@@ -68,36 +71,68 @@ class Element:
     path: int
     parent: Element | None
     depth: int
-    furniture: bool
+    signs: frozenset[str]
+    hidden: bool
     in_article: bool
+    weight: int = 0
     text_size: int = 0
     content_size: int = 0
 
 
 def _names(attributes: str) -> tuple[str, set[str], bool]:
-    """The class attribute, the words of class, id and role, and whether the element is hidden."""
-    words, group, hidden = set(), "", False
+    """The class attribute, the words of class, id and role, and whether the element is hidden.
+
+    Words that are only part of a name, as in ``has-sidebar``, end with a hyphen.
+    """
+    found, group, hidden = set(), "", False
     for m in ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name == "hidden" or name == "aria-hidden":
             hidden |= name == "hidden" or value.lower() == "true"
-            continue
-        if name == "class":
-            group = value
-        words.update(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", value).lower()))
-    return group, words, hidden
+        elif name in ("class", "id", "role"):
+            if name == "class":
+                group = value
+            for one in value.split():
+                words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", one).lower())
+                found.update(words if len(words) == 1 else [f"{word}-" for word in words])
+    return group, found, hidden
+
+
+def _without_furniture(blocks: list[tuple[str, Element]], elements: list[Element]) -> list[tuple[str, Element]]:
+    """The blocks outside page furniture.
+
+    Tags and names are signs of furniture, not proof: signs whose elements hold nearly all sentences
+    of the page mean something else there and are ignored.
+    """
+    for text, element in blocks:
+        element.weight += len(text) * bool(PUNCTUATION.search(text))
+    for element in reversed(elements[1:]):
+        element.parent.weight += element.weight
+    ignored: frozenset[str] = frozenset()
+    while True:
+        inside, held = {id(elements[0]): False}, defaultdict(int)
+        for element in elements[1:]:
+            signs = element.signs - ignored
+            if signs and not inside[id(element.parent)]:
+                held[signs] += element.weight
+            inside[id(element)] = bool(signs) or inside[id(element.parent)]
+        signs = max(held, key=lambda s: (held[s], sorted(s)), default=frozenset())
+        outside = [(text, element) for text, element in blocks if not inside[id(element)]]
+        if FURNITURE_WEIGHT * held[signs] <= sum(len(text) for text, _ in outside):
+            return outside
+        ignored |= signs
 
 
 def text_blocks(html: str) -> tuple[list[tuple[str, Element]], list[Element]]:
     """Blocks of visible text outside page furniture, in page order, and all elements, outer ones first."""
-    here = Element("", 0, None, 0, False, False)
+    here = Element("", 0, None, 0, frozenset(), False, False)
     elements, paths = [here], {}
     found, text, at = [], [], 0
 
     def flush() -> None:
         joined = " ".join("".join(text).split())
         text.clear()
-        if joined and not here.furniture:
+        if joined and not here.hidden:
             found.append((joined, here))
 
     while at < len(html):
@@ -133,14 +168,14 @@ def text_blocks(html: str) -> tuple[list[tuple[str, Element]], list[Element]]:
         group, words, hidden = _names(m["attributes"])
         # An article has a header of its own, which holds its title.
         own_header = tag == "header" and here.in_article
-        named = words & FURNITURE_NAMES - ({"header"} if here.in_article else set())
-        furniture = (tag in FURNITURE and not own_header) or hidden or (bool(named) and tag not in ("html", "body", "main"))
+        named = {w for w in words if w.rstrip("-") in FURNITURE_NAMES and not (here.in_article and w.rstrip("-") == "header")}
+        signs = frozenset(() if tag in ("html", "body", "main") else named) | ({f"<{tag}>"} if tag in FURNITURE and not own_header else set())
         path = paths.setdefault((here.path, tag, group), len(paths) + 1)
         in_article = here.in_article or tag in ("article", "main")
-        here = Element(tag, path, here, here.depth + 1, here.furniture or furniture, in_article)
+        here = Element(tag, path, here, here.depth + 1, signs, here.hidden or hidden, in_article)
         elements.append(here)
     flush()
-    return found, elements
+    return _without_furniture(found, elements), elements
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
