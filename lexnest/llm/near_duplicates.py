@@ -1,6 +1,6 @@
-"""Near-duplicate documents by an LSH forest over MinHash signatures.
+"""Near-duplicate documents by MinHash buckets at two depths and a join on rare shingles.
 
-A document is the set of its 5-word shingles.  Each tree of the forest orders documents by a
+A document is the set of its 5-word shingles.  Each tree gives documents a
 signature of its own; documents that share the first values of a signature meet in a node of that
 tree, and the deeper the node, the more alike they are.  In every node the document with the
 smallest id leads, and the others name it as a candidate.  Where a node still holds several groups
