@@ -1,13 +1,10 @@
-"""Passages that repeat across a corpus, found by walking suffix trees partition by partition.
-
-Every word starts a suffix, and a passage repeats when two suffixes share a path of ``window`` words
-from the root.  Suffixes are told apart by prefixes of varying length.  First comes a short prefix:
-each window is represented by the smallest hash among its runs of ``PREFIX`` words, so only about
-one suffix in fifteen is looked at.  Where that prefix occurs once, the tree has a leaf and the
-windows it stands for are unique.  Only the rest is followed to the full depth, where nodes with
-two or more leaves are the repeats.  Nodes are rows keyed by the hash of their path, and a grouped
-count per level decides which are leaves.  Counts combine before the shuffle, so a passage found in
-a large part of all texts is no hot group, and no group of suffixes has to fit into memory.
+"""Passages that repeat across a corpus, found by hashing and counting windows of words.
+
+A passage repeats when a window of ``window`` words occurs more than once.  Each window is first
+represented by the smallest hash among its runs of ``PREFIX`` words, so only about one in fifteen is
+looked at.  Where that run occurs once, the windows it stands for are unique; only the rest are
+hashed whole and counted.  Counts combine before the shuffle, so a passage found in a large part of
+all texts is no hot group.
 """
 
 from __future__ import annotations
