@@ -1,190 +1,20 @@
-"""Near-duplicate documents by MinHash buckets at two depths and a join on rare shingles.
+"""Near-duplicate documents: texts that share most of their word shingles, in groups of which one stays.
 
-A document is the set of its 5-word shingles.  Each tree gives documents a
-signature of its own; documents that share the first values of a signature meet in a node of that
-tree, and the deeper the node, the more alike they are.  In every node the document with the
-smallest id leads, and the others name it as a candidate.  Where a node still holds several groups
-after that, its documents are joined on their rarest shingles, which finds every link that the
-leaders missed.  Candidates are confirmed on the full sets.  Documents with equal sets count as one
-until the end.
+Candidates come from a MinHash forest (see ``similar_sets``); links are confirmed on the full sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexnest.llm.word_arrays import byte_slices, mix, run_hashes, saved, words_of
-from lexnest.operators.graph import connected_components
+from lexnest.llm.similar_sets import Forest, similar_text_groups
+from lexnest.llm.word_arrays import saved
 from lexnest.operators.nesting import broadcast_if_small
 
 SHINGLE = 5
-TREES = 20
-# Signature values shared in a node: two sets of similarity 0.75 meet at the first level of some
-# tree in all but 2 of 100,000 cases.
-LEVELS = (3, 6)
-# Counters that tell rare shingles from common ones, a power of two.
-COUNTERS = 1 << 18
-_MULTIPLIERS = mix(np.arange(1, TREES * max(LEVELS) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
-_SHIFTS = mix(_MULTIPLIERS)
-
-
-def shingle_set(text: np.ndarray) -> np.ndarray:
-    """Sorted hashes of the distinct 5-word shingles; a shorter text is one shingle, an empty one none."""
-    words = words_of(text, lower=True)[2]
-    if not len(words):
-        return words
-    return np.unique(run_hashes(words, min(SHINGLE, len(words))))
-
-
-def forest_nodes(shingles: np.ndarray) -> np.ndarray:
-    """The nodes a set belongs to, one for every tree and level."""
-    smallest = np.full(len(_MULTIPLIERS), np.uint64(2**64 - 1))
-    for start in range(0, len(shingles), 1024):
-        part = shingles[start : start + 1024]
-        values = part[:, None] * _MULTIPLIERS + _SHIFTS
-        smallest = np.minimum(smallest, values.min(axis=0))
-    signature = smallest.reshape(TREES, -1)
-    tree = np.arange(TREES, dtype=np.uint64) + np.uint64(1)
-    nodes, path = [], mix(tree)
-    for depth in range(max(LEVELS)):
-        path = mix(path ^ signature[:, depth])
-        if depth + 1 in LEVELS:
-            nodes.append(path + np.uint64(depth))
-    return np.concatenate(nodes)
-
-
-def _set_id(shingles: np.ndarray) -> int:
-    """One number for a whole set."""
-    return int((mix(shingles ^ np.uint64(0xA0761D6478BD642F)).sum(dtype=np.uint64) ^ np.uint64(len(shingles))).view(np.int64))
-
-
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes, ids, nodes = [], [], []
-        for text in byte_slices(batch.column(1)):
-            shingles = shingle_set(text)
-            sizes.append(len(shingles))
-            ids.append(_set_id(shingles))
-            nodes.append(forest_nodes(shingles).tobytes())
-        columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(nodes, pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "set_id", "nodes"])
-
-
-def _memberships(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if batch.num_rows:
-            nodes = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.int64)
-            ids = np.repeat(batch.column(0).to_numpy(), TREES * len(LEVELS))
-            yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(ids)], ["node", "id"])
-
-
-def _shingle_bytes(text: Column) -> Column:
-    @F.arrow_udf("binary")
-    def shingles(column: pa.Array) -> pa.Array:
-        return pa.array([shingle_set(one).tobytes() for one in byte_slices(column)], pa.binary())
-
-    return shingles(text)
-
-
-def _alike(a: Column, b: Column, percent: int) -> Column:
-    @F.arrow_udf("boolean")
-    def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(left.to_pylist(), right.to_pylist()):
-            both = len(np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True))
-            out.append(100 * both >= percent * ((len(x) + len(y)) // 8 - both))
-        return pa.array(out, pa.bool_())
-
-    return compare(a, b)
-
-
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose sets ``id`` and ``other`` are alike enough."""
-    other_sets = sets.select(F.col("id").alias("other"), F.col("set").alias("other_set"))
-    alike = _alike(F.col("set"), F.col("other_set"), percent)
-    return pairs.join(sets, "id").join(other_sets, "other").where(alike).select(pairs.columns)
-
-
-def _shingle_counts(sets: DataFrame) -> np.ndarray:
-    """How many sets hold a shingle, about: counts by the low bits of the hash."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, dtype=np.int64)
-        for batch in batches:
-            for one in byte_slices(batch.column(0)):
-                np.add.at(total, (one.view(np.uint64) & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
-        places = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(total[places])], ["place", "n"])
-
-    found = sets.select("set").mapInArrow(count, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(COUNTERS, dtype=np.uint32)
-    counts[found.column("place").to_numpy()] = np.minimum(found.column("n").to_numpy(), 2**32 - 1)
-    return counts
-
-
-def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles by which a set can be found, rarest first, with their ``place`` in that order.
-
-    Of two sets that are alike enough, the larger one has a shingle of the smaller one's ``first``
-    shingles among those returned.
-    """
-    counts = _shingle_counts(sets)
-
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, places, sizes = [], [], []
-            for one in byte_slices(batch.column(2)):
-                shingles = one.view(np.uint64)
-                own = counts[(shingles & np.uint64(COUNTERS - 1)).astype(np.int64)]
-                n = len(shingles)
-                order = np.argsort(own, kind="stable")[: n + percent * -n // 100 + 1]
-                # A shingle that is counted once is in no other set.
-                place = np.flatnonzero(own[order] > 1)
-                found.append(shingles[order[place]])
-                places.append(place)
-                sizes.append(n)
-            if found:
-                n_found = [len(x) for x in found]
-                size = np.repeat(np.array(sizes, dtype=np.int64), n_found)
-                place = np.concatenate(places).astype(np.int64)
-                first = place < size + 2 * percent * -size // (100 + percent) + 1
-                own = [np.repeat(batch.column(k).to_numpy(), n_found) for k in (0, 1)]
-                columns = [np.concatenate(found).view(np.int64), *own, size.astype(np.int32), place.astype(np.int32), first]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shingle", "id", "label", "size", "place", "first"])
-
-    schema = "shingle bigint, id bigint, label bigint, size int, place int, first boolean"
-    return sets.select("id", "label", "set").mapInArrow(rarest, schema)
-
-
-def _links_between_groups(groups: DataFrame, met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All links between sets of different groups, among the sets that meet another group in a node.
-
-    Sets that are alike enough share one of their rarest shingles, so text that many documents have
-    in common brings none of them together.  The places of the shared shingles limit how many
-    others two sets can share; pairs that can share enough are confirmed.  Links are returned
-    between groups.
-    """
-    labelled = met.join(groups, "id")
-    mixed = labelled.groupBy("node").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-    crowded = saved(labelled.join(mixed, "node").select("id", "label").distinct())
-    rarest = _rarest_shingles(sets.join(crowded, "id"), percent)
-    holders = Window.partitionBy("shingle")
-    between = rarest.withColumns({"a": F.min("label").over(holders), "b": F.max("label").over(holders)}).where("a < b")
-    larger = saved(between.drop("a", "b"))
-    smaller = larger.where("first").select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "label", "size", "place")])
-    ordered = "label != other_label and 100 * other_size >= {} * size and (other_size < size or other_size = size and other_id < id)"
-    shared = larger.join(smaller, "shingle").where(ordered.format(percent))
-    pairs = shared.groupBy("id", F.col("other_id").alias("other"), F.col("label").alias("src"), F.col("other_label").alias("dst")).agg(
-        (F.count(F.lit(1)) + F.least(F.first("size") - F.max("place"), F.first("other_size") - F.max("other_place")) - 1).alias("most"),
-        (F.first("size") + F.first("other_size")).alias("sizes"),
-    )
-    likely = saved(pairs.where(f"{100 + percent} * most >= {percent} * sizes").select("id", "other", "src", "dst"))
-    return saved(_confirmed(likely, sets, percent).select("src", "dst").distinct())
+# Sets that share 75% of their union meet in some tree in all but 1 of 100 million cases.
+FOREST = Forest(trees=34, depth=3)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -195,35 +25,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     linked with nothing.  Rows without an id are linked with nothing either and are kept; rows that
     repeat an id and text are answered alike.  An empty table gives an empty result.
     """
-    rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].cast("binary").alias("text"))
-    sketches = saved(rows.mapInArrow(_sketches, "id bigint, n_shingles bigint, set_id bigint, nodes binary"))
-    # Documents with equal sets form a class, known by its smallest id.
-    linked = sketches.where("n_shingles > 0 and id is not null")
-    classes = saved(linked.groupBy("set_id", "n_shingles").agg(F.min("id").alias("id"), F.min("nodes").alias("nodes")))
-
-    members = classes.select("id", "nodes").mapInArrow(_memberships, "node bigint, id bigint")
-    leaders = members.groupBy("node").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    met = saved(members.join(leaders.select("node", "leader"), "node"))
-    pairs = saved(met.where("leader < id").select("id", "leader").distinct())
-
-    asked = saved(pairs.select("id").union(pairs.select(F.col("leader").alias("id"))).distinct())
-    texts = rows.join(broadcast_if_small(asked), "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
-    sets = saved(texts.select("id", _shingle_bytes(F.col("text")).alias("set")))
-    links = saved(_confirmed(pairs.withColumnRenamed("leader", "other"), sets, percent).select(F.col("id").alias("src"), F.col("other").alias("dst")))
-    groups = connected_components(asked, links)
-    more = _links_between_groups(groups, met.select("node", "id"), sets, percent)
-    if not more.isEmpty():
-        met_groups = more.select(F.col("src").alias("id")).union(more.select(F.col("dst").alias("id"))).distinct()
-        joined = connected_components(met_groups, more).select(F.col("id").alias("label"), F.col("label").alias("whole"))
-        groups = saved(groups.join(joined, "label", "left").select("id", F.coalesce("whole", "label").alias("label")))
-    named = classes.join(groups, "id", "left").select(
-        "set_id", "n_shingles", F.coalesce("label", "id").alias("component_id")
-    )
-    answer = sketches.select("id", "n_shingles", "set_id").join(named, ["set_id", "n_shingles"], "left")
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    return answer.select(
-        F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
-    )
+    groups = similar_text_groups(docs, percent, SHINGLE, FOREST, id_col, text_col)
+    return groups.withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True)))
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -12,6 +12,7 @@ from lexnest.llm.language import fit_languages, predict_language
 from lexnest.llm.mixing import cycling_weights, mix_sources
 from lexnest.llm.near_duplicates import near_duplicates
 from lexnest.llm.neighbours import nearest_vectors
+from lexnest.llm.ngram_join import similar_documents
 from lexnest.llm.packing import pack_documents
 from lexnest.llm.quality import SPACE, judge_texts
 from lexnest.llm.repeats import strip_repeats
@@ -111,3 +112,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their 5-word shingles or more."""
     return near_duplicates(read_table(spark, data_dir, "documents"), percent=75)
+
+
+def similar_ngram_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their 3-word shingles or more."""
+    return similar_documents(read_table(spark, data_dir, "documents"), percent=90)
