@@ -85,12 +85,12 @@ def _listed(common: np.ndarray):
             return np.zeros(len(gram), dtype=bool)
         return common[np.minimum(np.searchsorted(common, gram), len(common) - 1)] == gram
 
-    def grown(grams: _Grams, start: np.ndarray, most: np.ndarray) -> np.ndarray:
-        """Lengths of the grams from ``start`` on: the shortest that is not common, or ``most``."""
+    def grown(grams: _Grams, start: np.ndarray, most: np.ndarray, back: int = 0) -> np.ndarray:
+        """Lengths of the grams at ``start``: the shortest that is not common, or ``most``; ``back`` is 1 if they end there."""
         length = np.minimum(SHORTEST_GRAM, most)
         for n in range(SHORTEST_GRAM, LONGEST_GRAM):
             grow = np.flatnonzero((length == n) & (most > n))
-            length[grow[is_common(grams(start[grow], n))]] += 1
+            length[grow[is_common(grams(start[grow] - back * n, n))]] += 1
         return length
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,16 +103,15 @@ def _listed(common: np.ndarray):
             held = np.bitwise_or.reduceat(np.uint64(1) << (grams(place, length) & np.uint64(63)), first)
             depth = np.bincount(place, minlength=len(letters) + 1) - np.bincount(place + length, minlength=len(letters) + 1)
             touched = np.maximum.reduceat(np.cumsum(depth)[:-1], first)
-            backwards = _Grams(letters[::-1])
             for partner in (-1, 0, 1):
                 shorter = sizes - 2 + min(partner, 0)
                 kind = mix((2 * sizes + partner).astype(np.uint64))
                 keys = []
-                for side, begin, half in ((grams, first, shorter // 2 + 1), (backwards, len(letters) - first - sizes, shorter - shorter // 2 + 1)):
-                    n = grown(side, begin, half)
+                for back, at, half in ((0, first, shorter - shorter // 2 + 1), (1, first + sizes, shorter // 2 + 1)):
+                    n = grown(grams, at, half, back)
                     # Letters that are still common then are listed by the whole half.
                     n = np.where(n == LONGEST_GRAM, half, n)
-                    keys.append(mix(side(begin, n) ^ kind ^ np.uint64(len(keys))))
+                    keys.append(mix(grams(at - back * n, n) ^ kind ^ np.uint64(back)))
                 for at_back in (False, True):
                     columns = [
                         pa.array(keys[at_back].view(np.int64)),
