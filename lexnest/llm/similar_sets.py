@@ -161,25 +161,25 @@ def _least_agreement(n: int, percent: int) -> int:
 
 
 def _family_links(least: int):
-    """Link texts whose signatures agree in ``least`` values, each new one once."""
+    """Link texts whose signatures agree in ``least`` values, directly or through others, to the smallest id among them.
+
+    The same text leads a family in most of its nodes, so nodes repeat each other's links.
+    """
 
     def find(ids: np.ndarray, signatures: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         values = np.frombuffer(b"".join(signatures), dtype=np.uint8).reshape(len(ids), -1)
-        src, dst = [], []
-        left = np.arange(len(ids))
+        first = np.arange(len(ids))
+        left = np.argsort(ids, kind="stable")
         while len(left):
-            asking, left = [left[0]], left[1:]
+            leader, asking, left = left[0], [left[0]], left[1:]
             while asking and len(left):
-                one = asking.pop()
-                alike = (values[left] == values[one]).sum(axis=1) >= least
+                alike = (values[left] == values[asking.pop()]).sum(axis=1) >= least
                 if alike.any():
-                    new = left[alike]
-                    src.append(ids[new])
-                    dst.append(np.full(len(new), ids[one]))
-                    asking.extend(new.tolist())
+                    first[left[alike]] = leader
+                    asking.extend(left[alike].tolist())
                     left = left[~alike]
-        none = ids[:0]
-        return np.concatenate([none, *src]), np.concatenate([none, *dst])
+        joined = first != np.arange(len(ids))
+        return ids[joined], ids[first[joined]]
 
     return find
 
