@@ -8,6 +8,7 @@ from lexnest.functions.text import (
     first_present,
     lenient_date,
     lenient_int,
+    squeeze_spaces,
     strip_tags,
     words,
     WORD_PATTERN,
@@ -21,6 +22,7 @@ __all__ = [
     "first_present",
     "lenient_date",
     "lenient_int",
+    "squeeze_spaces",
     "strip_tags",
     "words",
     "WORD_PATTERN",

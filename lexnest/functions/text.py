@@ -86,6 +86,11 @@ def words(c: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(_col(c)), F.lit(WORD_PATTERN), 0)
 
 
+def squeeze_spaces(c: Column | str) -> Column:
+    """ASCII white space trimmed at both ends, and each run of it inside as one space."""
+    return F.trim(F.regexp_replace(_col(c), "[ \\t\\n\\x0B\\f\\r]+", " "))
+
+
 def code_points(c: Column | str) -> Column:
     """Length of a string in Unicode code points."""
     return F.char_length(_col(c))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexnest.functions import first_present, lenient_date, lenient_int, strip_tags
+from lexnest.functions import first_present, lenient_date, lenient_int, squeeze_spaces, strip_tags
 from lexnest.operators.entities import (
     TEXT_PRIORITY,
     clean_citations,
@@ -147,6 +147,38 @@ def duplicate_lookup_names(tables: CaseTables) -> DataFrame:
     )
 
 
+def court_lookup_repairs(tables: CaseTables) -> DataFrame:
+    """Courts that the lookup misses by exact name, with the lookup names that differ only in case or spaces.
+
+    ``cases`` counts the publishable cases whose court columns a repair would fill.  Two or more
+    ``jurisdictions`` need a decision first.
+    """
+    lookup = tables.court_info
+    exact = lookup.select(F.col("court_full_name").alias("full_name"))
+    missed = tables.courts.join(broadcast_if_small(exact), "full_name", "left_anti").select(F.col("id").alias("court_id"), "full_name")
+    plain = lambda name: F.lower(squeeze_spaces(name)).alias("plain_name")
+    alike = missed.select("court_id", plain("full_name")).join(
+        broadcast_if_small(lookup.select(plain("court_full_name"), "court_full_name", "jurisdiction")), "plain_name"
+    )
+    names = alike.groupBy("court_id").agg(
+        F.array_sort(F.collect_set("court_full_name")).alias("lookup_names"),
+        F.array_sort(F.collect_set("jurisdiction")).alias("jurisdictions"),
+    )
+    dockets = tables.dockets.select(F.col("id").alias("docket_id"), "court_id")
+    dockets = dockets.join(broadcast_if_small(missed.select("court_id")), "court_id", "left_semi")
+    # One row per case and court first, so that a court with very many cases is counted by many tasks.
+    heard = clean_clusters(tables.opinion_clusters).select("id", "docket_id").join(dockets, "docket_id")
+    cases = heard.select("court_id", "id").distinct().groupBy("court_id").agg(F.count(F.lit(1)).alias("cases"))
+    none = F.array().cast("array<string>")
+    return missed.join(names, "court_id", "left").join(cases, "court_id", "left").select(
+        "court_id",
+        "full_name",
+        F.coalesce("lookup_names", none).alias("lookup_names"),
+        F.coalesce("jurisdictions", none).alias("jurisdictions"),
+        F.coalesce("cases", F.lit(0)).cast("bigint").alias("cases"),
+    )
+
+
 # Reasons a raw case row is set aside, in the order they are reported (ascending).
 QUARANTINE_REASONS = (
     "bad_approx_flag",

@@ -7,12 +7,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexnest.operators.graph import connected_components, pagerank
+from lexnest.operators.graph import connected_components, pagerank, require_checkpoint_dir
+from lexnest.operators.topk import top_k_per_group
 from lexnest.plans.checks import case_status, publishable_ids
 
 # An anchor whose href starts with '/opinion/{digits}/'; the digits are the cited case id.
 LINK_PATTERN = "<a\\b[^>]*?(?<![\\w-])href\\s*=\\s*[\"']?/opinion/(\\d+)/"
 
+# Cited cases of one citing case that a task pairs at once with as many others.
+PAIR_BLOCK = 500
+
 
 def citation_links(opinions: DataFrame, opinion_clusters: DataFrame) -> DataFrame:
     """One row per opinion and cited case id, with the number of links and whether the case is known."""
@@ -39,6 +43,29 @@ def citation_links(opinions: DataFrame, opinion_clusters: DataFrame) -> DataFram
     )
 
 
+def related_cases(links: DataFrame, opinion_clusters: DataFrame, k: int = 10) -> DataFrame:
+    """For each case the ``k`` cases most often cited together with it, ties by smaller id.
+
+    Two cases are cited together by every case that cites both.  A case that cites very many others
+    is dealt in blocks, so that its pairs are made by many tasks.
+    """
+    require_checkpoint_dir(links.sparkSession)
+    edges = case_graph(links, opinion_clusters)[1].checkpoint()
+    cited = F.count(F.lit(1))
+    sizes = edges.groupBy("src").agg(F.ceil(cited / PAIR_BLOCK).alias("blocks"), cited.alias("n")).where("n > 1").drop("n")
+    dealt = edges.join(sizes, "src").withColumn("own", F.pmod(F.xxhash64("dst"), F.col("blocks")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    left = dealt.select("src", F.col("own").alias("i"), every.alias("j"), F.col("dst").alias("id"))
+    right = dealt.select("src", every.alias("i"), F.col("own").alias("j"), F.col("dst").alias("related_id"))
+    pairs = left.join(right, ["src", "i", "j"]).where("id < related_id")
+    counts = pairs.groupBy("id", "related_id").agg(F.count(F.lit(1)).alias("together"))
+    # Each pair was counted once and serves both of its cases.
+    sides = F.array(F.struct("id", "related_id"), F.struct(F.col("related_id").alias("id"), F.col("id").alias("related_id")))
+    both = counts.select("together", F.explode(sides).alias("pair")).select("pair.*", "together")
+    top = top_k_per_group(both, ["id"], [F.col("together").desc(), F.col("related_id").asc()], k)
+    return top.select("id", "related_id", "together", F.col("rank").cast("int"))
+
+
 def cited_by_counts(links: DataFrame, opinion_clusters: DataFrame) -> DataFrame:
     """Per cited case: distinct publishable citing cases, total links, and its own status."""
     citing = publishable_ids(opinion_clusters).withColumnRenamed("id", "citing_case")

@@ -24,7 +24,7 @@ from lexnest.sources.snapshots import (
     latest_snapshots,
     require_datasets,
 )
-from lexnest.sources.staging import read_staged, require_columns, stage_dumps
+from lexnest.sources.staging import read_staged, require_columns, schema_drift, stage_dumps
 from lexnest.tables import CaseTables
 
 # Name of the undated court lookup file inside a dump folder.
@@ -57,6 +57,7 @@ def staged_tables(spark: SparkSession, dump_dir: str) -> CaseTables:
     """Choose, check and stage the newest dumps; read the lookup CSV as it is."""
     dump_dir = dump_dir.rstrip("/")
     chosen = choose_dumps(spark, dump_dir)
+    schema_drift(spark, chosen)
     require_columns(spark, chosen)
     staged = stage_dumps(spark, chosen)
     tables = {DATASET_TABLES[ds]: read_staged(spark, staged[ds]) for ds in EXPORT_DATASETS}

@@ -8,11 +8,12 @@ it.  The functions are thin recipes over the operators and plans of this package
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lexnest.functions import code_points
 from lexnest.operators import entities
 from lexnest.plans import records as rec
-from lexnest.plans import checks, citation_graph, learning, reports, search, text_mining, versions
+from lexnest.plans import checks, citation_graph, citation_sources, learning, people, phrases, reports, search, text_mining, versions
 from lexnest.plans.export import scratch_folder
 from lexnest.sinks import files as sinks
 from lexnest.sinks import search_index
@@ -178,6 +179,11 @@ def referential_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.referential_gaps(_tables(spark, data_dir))
 
 
+def court_lookup_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup names that would repair courts the lookup misses."""
+    return checks.court_lookup_repairs(_tables(spark, data_dir))
+
+
 def duplicate_lookup_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookup names listed more than once and what they duplicate."""
     return checks.duplicate_lookup_names(_tables(spark, data_dir))
@@ -265,6 +271,41 @@ def citation_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def related_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten cases most often cited together with each case."""
+    return citation_graph.related_cases(_links(spark, data_dir), read_table(spark, data_dir, "opinion_clusters"))
+
+
+def resolve_text_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citations printed in opinion texts, resolved to cases by their labels."""
+    t = _tables(spark, data_dir)
+    return citation_sources.resolve_text_citations(t.opinions, t.citations, t.opinion_clusters)
+
+
+def citing_opinion_dump_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links in opinion texts against the database's own list of citations."""
+    cited = read_table(spark, data_dir, "opinions_cited")
+    return citation_sources.compare_with_known_citations(_links(spark, data_dir), cited, read_table(spark, data_dir, "opinions"))
+
+
+def export_citation_graph(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the citation graph merged from all sources and read its edges back."""
+    target = target or scratch_folder(spark, "citation-graph")
+    t = _tables(spark, data_dir)
+    cited = read_table(spark, data_dir, "opinions_cited")
+    citation_sources.export_citation_graph(_links(spark, data_dir), cited, t.opinions, t.citations, t.opinion_clusters, target)
+    return spark.read.parquet(f"{target}/{citation_sources.EDGES_OUTPUT}")
+
+
+# --- people -----------------------------------------------------------------------------------
+
+
+def people_judge_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cases per judge, with judges resolved through the people table."""
+    names = ("people", "cluster_panel", "opinions", "opinion_clusters")
+    return people.people_judge_facets(*[read_table(spark, data_dir, name) for name in names])
+
+
 # --- versions and incremental maintenance --------------------------------------------------
 
 # Cutoff of the incremental refresh and export comparison.
@@ -386,6 +427,8 @@ def stratified_case_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Terms of the whole-word search and the free-text query of the ranked search.
 SEARCH_TERMS = ("Holdings", "CAFÉ")
+PHRASES = ("breach of contract", "Board of Education", "appeal dismissed as moot")
+TYPICAL_TERMS_OF = "Dismissed"
 RANKED_QUERY = "breach of contract damages jury"
 
 
@@ -444,6 +487,21 @@ def search_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_case_records(_records(spark, data_dir), SEARCH_TERMS)
 
 
+def case_phrase_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the word index of the current cases and find phrases in it."""
+    target = target or scratch_folder(spark, "word-index")
+    phrases.write_word_index(_tables(spark, data_dir), target)
+    return phrases.find_phrases(phrases.read_word_index(spark, target), PHRASES)
+
+
+def search_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words typical of the cases whose opinions hold a term."""
+    t = _tables(spark, data_dir)
+    current = versions.latest_rows(t.opinion_clusters.select("id", "date_modified", "blocked")).where(entities.is_publishable())
+    texts = entities.clean_opinions(t.opinions).select(F.col("cluster_id").alias("id"), "opinion_text")
+    return search.search_result_terms(current, texts, TYPICAL_TERMS_OF)
+
+
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top values of jurisdiction, opinion type and filing year."""
     return search.facet_counts(_records(spark, data_dir), k=10)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lexnest.functions import words
+from lexnest.operators.graph import require_checkpoint_dir
 from lexnest.operators.topk import top_k_per_group
 
 # Characters that never belong to a word; joining values with one keeps their words apart.
@@ -64,6 +65,33 @@ def facet_counts(records: DataFrame, k: int = 10) -> DataFrame:
     return top.select("field", "value", "n")
 
 
+def search_result_terms(case_ids: DataFrame, opinions: DataFrame, term: str) -> DataFrame:
+    """Words more frequent among the cases whose opinions hold ``term`` than among all cases.
+
+    ``opinions`` holds ``id`` (the case) and ``opinion_text``.  ``score`` favours words that are frequent
+    in the hits and rare elsewhere.  Every case is counted, also one without text.
+    """
+    require_checkpoint_dir(opinions.sparkSession)
+    case_ids = case_ids.select("id").distinct()
+    spoken = opinions.select("id", F.explode(F.array_distinct(words("opinion_text"))).alias("term"))
+    # The words of a case are a set, which stays small however many opinions the case has.
+    cases = spoken.join(case_ids, "id", "left_semi").groupBy("id").agg(F.collect_set("term").alias("terms"))
+    is_hit = F.array_contains("terms", term.lower())
+    counts = (
+        cases.select(is_hit.cast("int").alias("hit"), F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(F.sum("hit").alias("hits"), F.count(F.lit(1)).alias("cases"))
+        .checkpoint()
+    )
+    own = counts.where(F.col("term") == term.lower()).first()
+    n_hits, n_cases = own["hits"] if own else 1, max(case_ids.count(), 1)
+    among_hits, among_all = F.col("hits") / F.lit(float(n_hits)), F.col("cases") / F.lit(float(n_cases))
+    # Whole numbers decide, so that equal shares never differ by a rounding.
+    typical = F.col("hits") * F.lit(n_cases) > F.col("cases") * F.lit(n_hits)
+    score = (among_hits - among_all) * among_hits / among_all
+    return counts.where(typical & F.lit(own is not None)).select("term", "hits", "cases", score.alias("score"))
+
+
 # BM25 parameters.
 BM25_K1 = 1.2
 BM25_B = 0.75
