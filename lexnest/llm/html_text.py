@@ -28,12 +28,16 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"([^\s=/>]+)(?:\s*=\s*(?:\"([^\"]*)\"?|'([^']*)'?|([^\s>]+)))?")
 
 # Elements whose content is never text of a page.
-RAW = frozenset("script style textarea title noscript template iframe svg math canvas object select".split())
+RAW = frozenset("script style textarea title noscript template iframe svg canvas object select annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong"
-    " sub sup time tt u var br wbr img".split()
+    " sub sup time tt u var br wbr img"
+    # Formulas stand within a sentence.
+    " math semantics mrow mi mn mo ms mtext mspace mstyle mpadded mphantom menclose mfenced mfrac msqrt mroot msub msup"
+    " msubsup munder mover munderover mmultiscripts mtable mtr mtd".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that page furniture is made of.
 FURNITURE = frozenset("nav header footer aside form button dialog menu head".split())
 # Words in class, id or role that name furniture.
@@ -44,6 +48,9 @@ FURNITURE_NAMES = frozenset(
     " comment comments disqus replies reply respond social share sharing related recommended pagination pager toolbar"
     " skip widget".split()
 )
+# Those of them that name adverts also where they stand on a part of a sentence.
+ADVERT_NAMES = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion".split())
+NAMING = re.compile(r"hidden|display|class|id|role", re.IGNORECASE)
 SECTIONS = frozenset("html body main article section div td".split())
 # An open element that a new one of the second group closes.
 CLOSED_BY = {
@@ -79,17 +86,20 @@ class Element:
     content_size: int = 0
 
 
-def _names(attributes: str) -> tuple[str, set[str], bool]:
+def _names(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """The class attribute, the words of class, id and role, and whether the element is hidden.
 
-    Words that are only part of a name, as in ``has-sidebar``, end with a hyphen.
+    Words that are only part of a name, as in ``has-sidebar``, end with a hyphen.  The id of a heading
+    repeats its text and names nothing.
     """
     found, group, hidden = set(), "", False
     for m in ATTRIBUTE.finditer(attributes):
         name, value = m[1].lower(), m[2] or m[3] or m[4] or ""
         if name == "hidden" or name == "aria-hidden":
             hidden |= name == "hidden" or value.lower() == "true"
-        elif name in ("class", "id", "role"):
+        elif name == "style":
+            hidden |= "display:none" in "".join(value.lower().split())
+        elif name in ("class", "role") or (name == "id" and tag not in HEADINGS):
             if name == "class":
                 group = value
             for one in value.split():
@@ -128,6 +138,8 @@ def text_blocks(html: str) -> tuple[list[tuple[str, Element]], list[Element]]:
     here = Element("", 0, None, 0, frozenset(), False, False)
     elements, paths = [here], {}
     found, text, at = [], [], 0
+    # An advert or hidden part within a sentence: its tag, how often that is open, and the depth of the block around it.
+    quiet = None
 
     def flush() -> None:
         joined = " ".join("".join(text).split())
@@ -138,9 +150,11 @@ def text_blocks(html: str) -> tuple[list[tuple[str, Element]], list[Element]]:
     while at < len(html):
         m = MARKUP.search(html, at)
         if not m:
-            text.append(unescape(html[at:]))
+            if not quiet:
+                text.append(unescape(html[at:]))
             break
-        text.append(unescape(html[at : m.start()]))
+        if not quiet:
+            text.append(unescape(html[at : m.start()]))
         at = m.end()
         tag = (m["tag"] or "").lower()
         if not tag:
@@ -152,6 +166,13 @@ def text_blocks(html: str) -> tuple[list[tuple[str, Element]], list[Element]]:
         if tag == "br":
             text.append(" ")
         if tag in INLINE:
+            if quiet and tag == quiet[0]:
+                quiet[1] += -1 if m["end"] else 1
+                quiet = quiet if quiet[1] else None
+            elif not quiet and not m["end"] and tag not in VOID and NAMING.search(m["attributes"]):
+                _, words, hidden = _names(tag, m["attributes"])
+                if hidden or words & ADVERT_NAMES:
+                    quiet = [tag, 1, here.depth]
             continue
         flush()
         if m["end"]:
@@ -160,19 +181,21 @@ def text_blocks(html: str) -> tuple[list[tuple[str, Element]], list[Element]]:
                 open_one = open_one.parent
             if open_one.parent:
                 here = open_one.parent
+            quiet = quiet if quiet and here.depth >= quiet[2] else None
             continue
         if tag in VOID:
             continue
         while here.parent and tag in CLOSED_BY.get(here.tag, ()):
             here = here.parent
-        group, words, hidden = _names(m["attributes"])
+        quiet = quiet if quiet and here.depth >= quiet[2] else None
+        group, words, hidden = _names(tag, m["attributes"])
         # An article has a header of its own, which holds its title.
         own_header = tag == "header" and here.in_article
         named = {w for w in words if w.rstrip("-") in FURNITURE_NAMES and not (here.in_article and w.rstrip("-") == "header")}
         signs = frozenset(() if tag in ("html", "body", "main") else named) | ({f"<{tag}>"} if tag in FURNITURE and not own_header else set())
         path = paths.setdefault((here.path, tag, group), len(paths) + 1)
         in_article = here.in_article or tag in ("article", "main")
-        here = Element(tag, path, here, here.depth + 1, signs, here.hidden or hidden, in_article)
+        here = Element(tag, path, here, here.depth + 1, signs, here.hidden or hidden or bool(quiet), in_article)
         elements.append(here)
     flush()
     return _without_furniture(found, elements), elements

@@ -16,13 +16,17 @@ SPACE = r"[\x20\x09-\x0D]+"
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOL = "[#*$%&|<>]"
 
-# Frequent function words of the corpus languages (English, German, French, Spanish).
+# Frequent function words of English, German, French, Spanish, Italian, Portuguese, Dutch, Polish and Swedish.
 STOP_WORDS = (
     "the", "of", "and", "to", "in", "that", "is", "was", "for", "it", "with", "on", "by", "be", "are", "from",
     "der", "die", "und", "das", "den", "von", "zu", "mit", "nicht", "ist", "ein", "eine", "für", "im", "auf",
     "le", "la", "les", "de", "des", "et", "un", "une", "du", "que", "est", "dans", "qui", "pour", "pas", "par",
     "el", "los", "las", "y", "en", "por", "con", "una", "se", "no", "su", "para", "es", "del", "como",
+    "il", "di", "che", "per", "non", "sono", "gli", "os", "as", "do", "da", "em", "um", "uma", "não", "com",
+    "de", "het", "een", "van", "niet", "dat", "met", "na", "się", "nie", "jest", "że", "och", "att", "det", "som", "på", "är",
 )
+# Texts with more bytes than this beyond one a character are in another script, which the list does not cover.
+OTHER_SCRIPT = 0.25
 
 
 @dataclass(frozen=True)
@@ -58,24 +62,17 @@ def _let(value: Column, body) -> Column:
 def _repeated_windows(words: Column, width: int) -> Column:
     """Number of words inside ``width``-word windows that occur more than once in the text."""
 
-    # A window's hash and its place share one number, which sorts faster than a pair: the place
-    # takes the remainder of the hash by a power of two above the number of windows.
-    def count(size: Column) -> Column:
-        def tagged(i: Column) -> Column:
-            hashed = F.shiftrightunsigned(F.xxhash64(*[F.get(words, i.cast("int") + k) for k in range(width)]), 1)
-            return hashed.bitwiseAND(-size).bitwiseOR(i)
+    def window(i: Column) -> Column:
+        return F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(width)]).alias("hash"), i.alias("place"))
 
-        def covered(ordered: Column) -> Column:
-            near = lambda w, k: F.coalesce(F.get(ordered, k).bitwiseXOR(w) < size, F.lit(False))
-            repeats = F.filter(ordered, lambda w, k: near(w, k - 1) | near(w, k + 1))
-            places = F.flatten(F.transform(repeats, lambda w: F.array(*[w.bitwiseAND(size - 1) + k for k in range(width)])))
-            return F.size(F.array_distinct(places))
+    def covered(ordered: Column) -> Column:
+        near = lambda w, k: F.coalesce(F.get(ordered, k)["hash"] == w["hash"], F.lit(False))
+        repeats = F.filter(ordered, lambda w, k: near(w, k - 1) | near(w, k + 1))
+        places = F.flatten(F.transform(repeats, lambda w: F.array(*[w["place"] + k for k in range(width)])))
+        return F.size(F.array_distinct(places))
 
-        places = F.sequence(F.lit(0).cast("long"), (F.size(words) - width).cast("long"))
-        return _let(F.sort_array(F.transform(places, tagged)), covered)
-
-    size = F.pow(F.lit(2), F.ceil(F.log2(F.size(words)))).cast("long")
-    return F.when(F.size(words) >= width, _let(size, count)).otherwise(F.lit(0))
+    windows = F.transform(F.sequence(F.lit(0), F.size(words) - width), window)
+    return F.when(F.size(words) >= width, _let(F.sort_array(windows), covered)).otherwise(F.lit(0))
 
 
 def text_measures(text: Column) -> Column:
@@ -83,7 +80,8 @@ def text_measures(text: Column) -> Column:
 
     ``n_words``, ``word_chars`` (characters in words), ``n_symbols``, ``n_dup_lines`` (lines with a
     word that equal an earlier line), ``n_repeat_words`` (words in 3-word windows found more than
-    once), and ratios of them.  Ratios of an empty text are 0.
+    once), and ratios of them.  Ratios of an empty text are 0; the share of stop words is null for a text in
+    a script that the stop words do not cover.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(text, SPACE), lambda w: w != "")
@@ -107,7 +105,7 @@ def text_measures(text: Column) -> Column:
             m["n_repeat_words"].alias("n_repeat_words"),
             per_word(m["word_chars"]).alias("mean_word_chars"),
             per_word(n_symbols).alias("symbols_per_word"),
-            per_word(m["n_stop_words"]).alias("stop_word_ratio"),
+            F.when(~other_script, per_word(m["n_stop_words"])).alias("stop_word_ratio"),
             per_word(m["n_repeat_words"]).alias("repeat_word_ratio"),
             F.when(line["n"] > 0, line["dup"] / line["n"]).otherwise(F.lit(0.0)).alias("dup_line_ratio"),
         )
@@ -116,6 +114,7 @@ def text_measures(text: Column) -> Column:
         lines,
         lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("dup")),
     )
+    other_script = F.octet_length(text) > (1 + OTHER_SCRIPT) * F.length(text)
     n_symbols = (F.size(F.split(text, SYMBOL)) - 1).cast("long")
     parts = F.struct(_let(words, measures).alias("m"), line_counts.alias("l"), n_symbols.alias("s"))
     return _let(parts, lambda p: ratios(p["m"], p["l"], p["s"]))
