@@ -29,6 +29,8 @@ from lexnest.llm.word_arrays import saved
 WORD_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pieces of equal length that are ranked in one task, about.
 ROWS_PER_RANK_GROUP = 50_000
+# Bytes of text that are encoded together, about; a longer text is encoded alone.
+BYTES_AT_ONCE = 2_000_000
 
 
 @cache
@@ -94,6 +96,15 @@ def encode_texts(texts: pa.Array, encoder: tiktoken.Encoding) -> Iterator[np.nda
         yield pool[at + np.arange(len(at))]
 
 
+def _small_batches(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in runs of about ``BYTES_AT_ONCE``, so that memory does not grow with the batch."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64))
+    edges = [0, *(np.flatnonzero(np.diff(ends // BYTES_AT_ONCE)) + 1).tolist(), len(texts)]
+    for first, last in zip(edges, edges[1:]):
+        if last > first:
+            yield texts.slice(first, last - first)
+
+
 PIECES = "array<struct<start:bigint,length:bigint,ids_crc32:bigint,doc_tokens:bigint>>"
 
 
@@ -111,7 +122,8 @@ def token_pieces(text: Column, tokenizer_file: str, max_tokens: int, end_id: int
     def cut(column: pa.Array) -> pa.Array:
         parts: list[tuple] = []
         ends = [0]
-        for text_ids in encode_texts(column.fill_null(""), byte_encoder(definition)) if len(column) else ():
+        encoder = byte_encoder(definition)
+        for text_ids in (ids for texts in _small_batches(column.fill_null("")) for ids in encode_texts(texts, encoder)):
             ids = np.append(text_ids, end_id).astype("<u4")
             for start in range(0, len(ids), max_tokens):
                 piece = ids[start : start + max_tokens]
