@@ -206,7 +206,8 @@ def pack_documents(
     """
     spark = docs.sparkSession
     cut = docs.select(docs[id_col].alias("id"), token_pieces(docs[text_col], tokenizer_file, max_tokens, end_id).alias("p"))
-    pieces = saved(cut.select("id", F.inline("p")))
+    # Every text has a piece.  A plain inline would filter on that, which encodes each text twice.
+    pieces = saved(cut.select("id", F.inline_outer("p")))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     slots = sequence_slots(pack_histogram(counts, max_tokens))
 
