@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lexnest.functions import code_points
 from lexnest.operators import entities
 from lexnest.plans import records as rec
-from lexnest.plans import checks, citation_graph, citation_sources, learning, people, phrases, reports, search, text_mining, versions
+from lexnest.plans import checks, citation_graph, citation_sources, learning, merging, people, phrases, reports, search, text_mining, versions
 from lexnest.plans.export import scratch_folder
 from lexnest.sinks import files as sinks
 from lexnest.sinks import search_index
@@ -348,6 +348,13 @@ def refresh_case_export(spark: SparkSession, data_dir: str, target: str | None =
     return sinks.read_case_parquet(spark, refreshed)
 
 
+def merge_duplicate_cases(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the current case records with duplicate cases merged and read them back."""
+    target = target or scratch_folder(spark, "merged-cases")
+    merging.write_merged_cases(spark, _tables(spark, data_dir), target)
+    return spark.read.parquet(f"{target}/{merging.RECORDS_OUTPUT}")
+
+
 # --- dump listings ----------------------------------------------------------------------------
 
 

@@ -131,16 +131,16 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def near_duplicate_opinions(
-    opinions: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD
-) -> DataFrame:
-    """Pairs of opinions whose 5-word shingle sets have Jaccard similarity >= ``threshold``.
+def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Opinions by identical text, and which of these texts are nearly the same.
+
+    Returns the members (``rep``, ``opinion_id``), where ``rep`` is the smallest opinion id with the same
+    text, and the pairs (``ra`` < ``rb``, ``similarity``) of representatives whose 5-word shingle sets
+    have a Jaccard similarity >= ``threshold``.  Copies are never expanded into pairs.
 
     One map-side pass over the texts keeps, per opinion, only a text fingerprint and the MinHash
     band hashes (locality-sensitive hashing with 20 bands of 5 rows: a pair of similarity 0.9 is
-    missed with probability about 2e-8).  Identical texts collapse to one representative, whose
-    pairs with the other copies have similarity 1 and come from an equi-join on the fingerprint
-    (AQE splits a hot fingerprint).  Representatives sharing a band bucket become candidates;
+    missed with probability about 2e-8).  Representatives sharing a band bucket become candidates;
     only the candidates' shingle sets are rebuilt from the texts, so every reported similarity is
     the exact Jaccard and no pair below the threshold is reported.
     """
@@ -171,6 +171,18 @@ def near_duplicate_opinions(
         .select("ra", "rb", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
+    return members, scored
+
+
+def near_duplicate_opinions(
+    opinions: DataFrame, threshold: float = NEAR_DUPLICATE_THRESHOLD
+) -> DataFrame:
+    """Pairs of opinions whose 5-word shingle sets have Jaccard similarity >= ``threshold``.
+
+    Opinions with the same text have similarity 1; their pairs come from an equi-join on their
+    representative (AQE splits a hot one).
+    """
+    members, scored = similar_text_classes(opinions, threshold)
     across = (
         scored.join(members.toDF("ra", "x"), "ra")
         .join(members.toDF("rb", "y"), "rb")

@@ -45,9 +45,13 @@ def _name(batch: int, attempt: int) -> str:
     return f"v{batch:012d}.{attempt}"
 
 
+def complete_versions(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Batch number to folder of every complete version, oldest first."""
+    return {b: f"{table_dir.rstrip('/')}/{_name(b, a)}" for b, a, done in _listing(spark, table_dir) if done}
+
+
 def current_path(spark: SparkSession, table_dir: str) -> str | None:
-    complete = [(b, a) for b, a, done in _listing(spark, table_dir) if done]
-    return f"{table_dir.rstrip('/')}/{_name(*complete[-1])}" if complete else None
+    return next(reversed(complete_versions(spark, table_dir).values()), None)
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> DataFrame:
@@ -58,13 +62,13 @@ def read_current(spark: SparkSession, table_dir: str, schema: StructType) -> Dat
     return spark.read.schema(schema).parquet(path)
 
 
-def write_version(df: DataFrame, table_dir: str, batch: int) -> bool:
+def write_version(df: DataFrame, table_dir: str, batch: int, partition_by: Sequence[str] = ()) -> bool:
     """Write ``df`` as the table's version for ``batch``; False when that version already exists."""
     listing = _listing(df.sparkSession, table_dir)
     if any(b == batch and done for b, _, done in listing):
         return False
     attempt = 1 + max([a for b, a, _ in listing if b == batch], default=-1)
-    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/{_name(batch, attempt)}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{table_dir.rstrip('/')}/{_name(batch, attempt)}")
     return True
 
 
