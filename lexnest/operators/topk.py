@@ -7,11 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexnest.operators.nesting import broadcast_if_small
-
-# Distinct (group, value) tables up to this size are broadcast back onto the ranked rows.
-RANK_TABLE_BROADCAST_MAX_ROWS = 1_000_000
-
 
 def top_k_per_group(
     df: DataFrame, group_cols: Sequence[str], order: Sequence[Column], k: int
@@ -30,8 +25,7 @@ def dense_rank_within(
 ) -> DataFrame:
     """Add a dense ``rank`` of ``value`` within each group without sorting whole groups.
 
-    Only the distinct (group, value) pairs are ranked; the ranks are then joined back, broadcast
-    when the pair table is proven small, otherwise by a shuffled join.
+    Only the distinct (group, value) pairs are ranked; the ranks are then joined back.
     """
     keys = [*group_cols, value]
     values = df.select(*keys).distinct()
@@ -39,5 +33,4 @@ def dense_rank_within(
     ranked = values.withColumn(
         "rank", F.dense_rank().over(Window.partitionBy(*group_cols).orderBy(order))
     )
-    ranked = broadcast_if_small(ranked, RANK_TABLE_BROADCAST_MAX_ROWS)
     return df.join(ranked, on=keys, how="inner")

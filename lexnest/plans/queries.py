@@ -29,6 +29,12 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec.assemble_case_records(_tables(spark, data_dir))
 
 
+def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records' own and court columns: one row a record, without its citations and opinions."""
+    t = _tables(spark, data_dir)
+    return rec.cases_with_courts(entities.clean_clusters(t.opinion_clusters), t)
+
+
 def _court_opinions(tables: CaseTables, *values: Column | str) -> DataFrame:
     return rec.case_opinions(rec.case_courts(tables), tables.opinions, *values)
 
@@ -103,7 +109,7 @@ def assemble_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconciliation counts of the export."""
-    return reports.export_totals(_records(spark, data_dir))
+    return reports.export_totals(rec.case_sizes(_tables(spark, data_dir)))
 
 
 def opinion_text_stats_by_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +128,12 @@ def opinion_flags_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_cases_per_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five latest-filed cases of each court."""
-    return reports.latest_cases_per_court(_records(spark, data_dir), k=5)
+    return reports.latest_cases_per_court(_cases(spark, data_dir), k=5)
 
 
 def citation_count_rank_in_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense rank of cases by citation count within their court type."""
-    return reports.citation_count_rank_in_court_type(_records(spark, data_dir))
+    return reports.citation_count_rank_in_court_type(_cases(spark, data_dir))
 
 
 def longest_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,19 +150,18 @@ def opinion_type_mix_by_court_type(spark: SparkSession, data_dir: str) -> DataFr
 
 def status_mix_by_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precedential status mix per court type."""
-    return reports.status_mix_by_court_type(_records(spark, data_dir))
+    return reports.status_mix_by_court_type(_cases(spark, data_dir))
 
 
 def cases_by_jurisdiction_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases, opinions and citations per jurisdiction and filing year."""
-    return reports.cases_by_jurisdiction_year(_records(spark, data_dir))
+    return reports.cases_by_jurisdiction_year(rec.case_sizes(_tables(spark, data_dir)))
 
 
 def approx_distinct_people_by_court_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct judges lines and authors per court type."""
-    t = _tables(spark, data_dir)
-    cases = rec.cases_with_courts(entities.clean_clusters(t.opinion_clusters), t)
-    return reports.approx_distinct_people_by_court_type(cases, _court_opinions(t, "author_str"))
+    authors = _court_opinions(_tables(spark, data_dir), "author_str")
+    return reports.approx_distinct_people_by_court_type(_cases(spark, data_dir), authors)
 
 
 def opinion_length_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -427,7 +432,7 @@ def sample_case_records(spark: SparkSession, data_dir: str, target: str | None =
 
 def stratified_case_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five distinct cases from every court jurisdiction (null its own stratum)."""
-    return sinks.stratified_sample(_records(spark, data_dir), "court_jurisdiction", k=5, seed=SAMPLE_SEED)
+    return sinks.stratified_sample(_cases(spark, data_dir), "court_jurisdiction", k=5, seed=SAMPLE_SEED)
 
 
 # --- text, search and models ------------------------------------------------------------------
@@ -446,7 +451,7 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_by_jurisdiction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each jurisdiction's opinions."""
-    return text_mining.top_terms_by_jurisdiction(_records(spark, data_dir), k=10)
+    return text_mining.top_terms_by_jurisdiction(_court_opinions(_tables(spark, data_dir), "opinion_text"), k=10)
 
 
 def exact_duplicate_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -491,7 +496,7 @@ def load_case_search_index(spark: SparkSession, data_dir: str, target: str | Non
 
 def search_case_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cases containing every search term as a whole word."""
-    return search.search_case_records(_records(spark, data_dir), SEARCH_TERMS)
+    return search.search_case_records(_tables(spark, data_dir), SEARCH_TERMS)
 
 
 def case_phrase_index(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -511,9 +516,9 @@ def search_result_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top values of jurisdiction, opinion type and filing year."""
-    return search.facet_counts(_records(spark, data_dir), k=10)
+    return search.facet_counts(rec.case_sizes(_tables(spark, data_dir)), k=10)
 
 
 def ranked_case_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best BM25 matches of a free-text query."""
-    return search.ranked_case_search(_records(spark, data_dir), RANKED_QUERY, k=10)
+    return search.ranked_case_search(_tables(spark, data_dir), RANKED_QUERY, k=10)

@@ -159,6 +159,31 @@ def case_opinions(cases: DataFrame, opinions: DataFrame, *values: Column | str)
     return cases.join(clean_opinions(opinions).select(F.col("cluster_id").alias("id"), *values), on="id")
 
 
+def case_sizes(tables: CaseTables) -> DataFrame:
+    """Case records with numbers in place of their citations and opinions, for reports on the export.
+
+    ``citations`` and ``opinions`` count the children, ``texted`` the opinions with a text and ``chars`` their
+    code points; ``opinion_types`` holds the distinct opinion types.  No text leaves its scan.
+    """
+    opinions = clean_opinions(tables.opinions).select(
+        F.col("cluster_id").alias("id"), "type", F.char_length("opinion_text").alias("chars")
+    )
+    per_case = opinions.groupBy("id").agg(
+        F.count(F.lit(1)).alias("opinions"),
+        F.count("chars").alias("texted"),
+        F.sum("chars").alias("chars"),
+        F.collect_set("type").alias("opinion_types"),
+    )
+    labels = clean_citations(tables.citations).groupBy(F.col("cluster_id").alias("id")).agg(F.count(F.lit(1)).alias("citations"))
+    cases = cases_with_courts(clean_clusters(tables.opinion_clusters), tables)
+    return (
+        cases.select("id", "date_filed", "date_filed_is_approximate", *COURT_COLUMNS)
+        .join(labels, "id", "left")
+        .join(per_case, "id", "left")
+        .fillna(0, ["citations", "opinions", "texted", "chars"])
+    )
+
+
 def case_courts(tables: CaseTables) -> DataFrame:
     """Each publishable case with the court names, type and jurisdiction of its docket."""
     clusters = clean_clusters(tables.opinion_clusters)

@@ -11,30 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexnest.functions import array_len, code_points
 from lexnest.operators.topk import dense_rank_within, top_k_per_group
 
 
-def opinion_rows(records: DataFrame, *keep: str) -> DataFrame:
-    """One row per opinion struct of the records (repeats kept), with the named record columns."""
-    return records.select(*keep, F.explode("opinions").alias("op")).select(*keep, "op.*")
-
-
-def export_totals(records: DataFrame) -> DataFrame:
-    """Reconciliation counts of an export, one row per measure."""
-    ops = F.coalesce(F.col("opinions"), F.array())
-    per_record = records.select(
+def export_totals(cases: DataFrame) -> DataFrame:
+    """Reconciliation counts of an export, one row per measure, from ``records.case_sizes``."""
+    per_record = cases.select(
         F.lit(1).alias("case_rows"),
-        F.col("citations").isNull().cast("int").alias("null_citations"),
-        array_len("citations").alias("citation_labels"),
-        (F.size(ops) > 0).cast("int").alias("cases_with_opinions"),
-        F.size(ops).alias("opinion_structs"),
-        F.size(F.filter(ops, lambda o: o["opinion_text"].isNull())).alias("null_opinion_text"),
-        F.aggregate(
-            ops,
-            F.lit(0).cast("bigint"),
-            lambda acc, o: acc + F.coalesce(code_points(o["opinion_text"]), F.lit(0)),
-        ).alias("opinion_text_chars"),
+        (F.col("citations") == 0).cast("int").alias("null_citations"),
+        F.col("citations").alias("citation_labels"),
+        (F.col("opinions") > 0).cast("int").alias("cases_with_opinions"),
+        F.col("opinions").alias("opinion_structs"),
+        (F.col("opinions") - F.col("texted")).alias("null_opinion_text"),
+        F.col("chars").alias("opinion_text_chars"),
         F.col("court_full_name").isNull().cast("int").alias("cases_without_court"),
         F.col("date_filed").isNull().cast("int").alias("null_date_filed"),
         F.col("date_filed_is_approximate").cast("int").alias("approximate_dates"),
@@ -154,24 +143,13 @@ def status_mix_by_court_type(records: DataFrame) -> DataFrame:
     )
 
 
-def cases_by_jurisdiction_year(records: DataFrame) -> DataFrame:
-    """Cases, opinions and citations per court jurisdiction and filing year."""
-    ops = F.coalesce(F.col("opinions"), F.array())
-    return (
-        records.select(
-            "court_jurisdiction",
-            F.year("date_filed").alias("filing_year"),
-            F.size(ops).alias("n_ops"),
-            array_len("citations").alias("n_cits"),
-            F.size(F.filter(ops, lambda o: o["opinion_text"].isNotNull())).alias("n_texted"),
-        )
-        .groupBy("court_jurisdiction", "filing_year")
-        .agg(
-            F.count(F.lit(1)).alias("cases"),
-            F.sum("n_ops").cast("bigint").alias("opinions"),
-            F.sum("n_cits").cast("bigint").alias("citations"),
-            F.sum("n_texted").cast("bigint").alias("texted_opinions"),
-        )
+def cases_by_jurisdiction_year(cases: DataFrame) -> DataFrame:
+    """Cases, opinions and citations per court jurisdiction and filing year, from ``records.case_sizes``."""
+    return cases.groupBy("court_jurisdiction", F.year("date_filed").alias("filing_year")).agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.sum("opinions").cast("bigint").alias("opinions"),
+        F.sum("citations").cast("bigint").alias("citations"),
+        F.sum("texted").cast("bigint").alias("texted_opinions"),
     )
 
 

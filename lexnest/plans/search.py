@@ -4,62 +4,71 @@
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from lexnest.functions import words
+from lexnest.operators.entities import clean_citations, clean_clusters, clean_opinions
 from lexnest.operators.graph import require_checkpoint_dir
 from lexnest.operators.topk import top_k_per_group
+from lexnest.plans.records import cases_with_courts
+from lexnest.tables import CaseTables
 
-# Characters that never belong to a word; joining values with one keeps their words apart.
+# A character that never belongs to a word; joining values with it keeps their words apart.
 _SEPARATOR = " "
-_OPINION_TEXT_FIELDS = ("author_str", "type", "download_url", "opinion_text")
 
 
-def record_text(records: DataFrame) -> Column:
-    """All string values of a record in one text: top-level strings, citation labels and the
-    text fields of its opinions."""
-    top = [F.col(f.name) for f in records.schema.fields if isinstance(f.dataType, StringType)]
-    ops = F.coalesce(F.col("opinions"), F.array())
-    nested = [F.array_join(F.transform(ops, _field_or_empty(f)), _SEPARATOR) for f in _OPINION_TEXT_FIELDS]
-    cites = F.array_join(F.coalesce(F.col("citations"), F.array()), _SEPARATOR)
-    return F.concat_ws(_SEPARATOR, *top, cites, *nested)
+def measured_records(tables: CaseTables, measure: Callable[[Column], dict[str, Column]]) -> DataFrame:
+    """``id`` and ``case_name`` of every case record with numbers summed over all its string values.
 
+    ``measure`` maps a text to named numbers.  It is applied where the texts are read, to the case with
+    its court, to its citation labels and to its opinions, so only numbers are shuffled.
+    """
+    def numbers(df: DataFrame, *keep: Column | str) -> DataFrame:
+        strings = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, StringType)]
+        measured = measure(F.concat_ws(_SEPARATOR, *strings))
+        return df.select(*keep, *[value.cast("long").alias(name) for name, value in measured.items()])
 
-def _field_or_empty(name: str):
-    return lambda o: F.coalesce(o[name], F.lit(""))
+    cases = cases_with_courts(clean_clusters(tables.opinion_clusters), tables)
+    records = numbers(cases, "id", "case_name")
+    names = records.columns[2:]
+    children = [clean_opinions(tables.opinions), clean_citations(tables.citations)]
+    parts = reduce(DataFrame.unionByName, [numbers(c, F.col("cluster_id").alias("id")) for c in children])
+    sums = parts.groupBy("id").agg(*[F.sum(name).alias(f"{name}_in_children") for name in names])
+    total = [(F.col(name) + F.coalesce(f"{name}_in_children", F.lit(0))).alias(name) for name in names]
+    return records.join(sums, "id", "left").select("id", "case_name", *total)
 
 
 def _whole_word(term: str) -> str:
     return "(?<![\\p{L}\\p{N}])" + re.escape(term) + "(?![\\p{L}\\p{N}])"
 
 
-def search_case_records(records: DataFrame, terms: Sequence[str]) -> DataFrame:
+def search_case_records(tables: CaseTables, terms: Sequence[str]) -> DataFrame:
     """Records containing every term as a whole word (case-insensitive) in some string value."""
-    lowered = [t.lower() for t in terms]
-    if any(not re.fullmatch(r"[^\W_]+", t) for t in lowered):
-        return records.where(F.lit(False)).select("id", "case_name")
-    text = F.lower(record_text(records))
-    cond = F.lit(True)
-    for t in lowered:
-        cond = cond & text.rlike(_whole_word(t))
-    return records.where(cond).select("id", "case_name")
+    patterns = {f"term_{i}": _whole_word(t.lower()) for i, t in enumerate(terms)}
+    # A term that is not one word is found in no record.
+    possible = all(re.fullmatch(r"[^\W_]+", t) for t in terms)
+    found = measured_records(tables, lambda text: {name: F.lower(text).rlike(p) for name, p in patterns.items()})
+    every = reduce(lambda a, b: a & b, [F.col(name) > 0 for name in patterns], F.lit(possible))
+    return found.where(every).select("id", "case_name")
 
 
-def facet_counts(records: DataFrame, k: int = 10) -> DataFrame:
+def facet_counts(cases: DataFrame, k: int = 10) -> DataFrame:
     """The k most frequent values (ties by value) of court jurisdiction, opinion type and filing
-    year, counting records; an opinion type counts once per record."""
-    jur = records.select(F.lit("court_jurisdiction").alias("field"), F.col("court_jurisdiction").alias("value"))
-    types = records.select(
-        F.lit("opinion_type").alias("field"),
-        F.explode(F.array_distinct(F.transform(F.coalesce("opinions", F.array()), lambda o: o["type"]))).alias("value"),
-    )
-    year = records.select(F.lit("filing_year").alias("field"), F.year("date_filed").cast("string").alias("value"))
-    values = jur.unionByName(types).unionByName(year).where(F.col("value").isNotNull())
+    year, counting records; an opinion type counts once per record.  Takes ``records.case_sizes``."""
+    fields = {
+        "court_jurisdiction": F.array("court_jurisdiction"),
+        "opinion_type": F.coalesce("opinion_types", F.array()),
+        "filing_year": F.array(F.year("date_filed").cast("string")),
+    }
+    pairs = [F.transform(values, lambda v: F.struct(F.lit(field).alias("field"), v.alias("value"))) for field, values in fields.items()]
+    values = cases.select(F.explode(F.concat(*pairs)).alias("v")).select("v.*").where(F.col("value").isNotNull())
     counts = values.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
     top = top_k_per_group(counts, ["field"], [F.col("n").desc(), F.col("value").asc()], k)
     return top.select("field", "value", "n")
@@ -97,39 +106,35 @@ BM25_K1 = 1.2
 BM25_B = 0.75
 
 
-def ranked_case_search(records: DataFrame, query: str, k: int = 10) -> DataFrame:
+def ranked_case_search(tables: CaseTables, query: str, k: int = 10) -> DataFrame:
     """The k cases best matching a free-text query by BM25 over all of a record's text.
 
-    A case's score is that of its best record.  Only the query's words are kept after
-    tokenising, so the shuffle carries (record, query word, count) rows.
+    A case's score is that of its best record.  Texts are reduced to their length and the counts of the
+    query's words where they are read.
     """
-    q_terms = sorted(set(re.findall(r"[^\W_]+", query.lower())))
-    if not q_terms:
-        return records.where(F.lit(False)).select(
-            F.lit(0).alias("rank"), "id", "case_name", F.lit(0.0).alias("score")
-        )
-    docs = records.select(
-        "id", "case_name", words(record_text(records)).alias("w")
-    ).withColumn("rid", F.monotonically_increasing_id())
-    stats = docs.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("w")).alias("avgdl")).first()
-    n_docs, avgdl = stats["n"], stats["avgdl"] or 1.0
-    hits = docs.select(
-        "rid", "id", "case_name", F.size("w").alias("dl"),
-        F.explode(F.filter("w", lambda x: x.isin(*q_terms))).alias("term"),
-    )
-    tf = hits.groupBy("rid", "id", "case_name", "dl", "term").agg(F.count(F.lit(1)).alias("tf"))
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + BM25_K1 * (1 - BM25_B + BM25_B * F.col("dl") / F.lit(avgdl))
-    scored = (
-        tf.join(F.broadcast(df.select("term", idf.alias("idf"))), "term")
-        .groupBy("rid", "id", "case_name")
-        .agg(F.sum(F.col("idf") * F.col("tf") * (BM25_K1 + 1) / norm).alias("score"))
-        .groupBy("id")
-        .agg(F.max_by("case_name", "score").alias("case_name"), F.max("score").alias("score"))
+    terms = sorted(set(re.findall(r"[^\W_]+", query.lower())))
+
+    def measure(text: Column) -> dict[str, Column]:
+        found = words(text)
+        return {"length": F.size(found)} | {
+            f"term_{i}": F.size(F.filter(found, lambda w: w == t)) for i, t in enumerate(terms)
+        }
+
+    require_checkpoint_dir(tables.opinions.sparkSession)
+    records = measured_records(tables, measure).checkpoint()
+    counts = [F.col(f"term_{i}") for i in range(len(terms))]
+    frequencies = [F.count(F.when(c > 0, 1)) for c in counts]
+    n_docs, mean_length, *in_records = records.agg(F.count(F.lit(1)), F.avg("length"), *frequencies).first()
+    norm = BM25_K1 * (1 - BM25_B + BM25_B * F.col("length") / F.lit(mean_length or 1.0))
+    score = F.lit(0.0)
+    for count, df in zip(counts, in_records):
+        idf = math.log(1.0 + (n_docs - df + 0.5) / (df + 0.5))
+        score = score + F.lit(idf) * count * (BM25_K1 + 1) / (count + norm)
+    matching = records.where(reduce(lambda a, b: a | b, [c > 0 for c in counts], F.lit(False)))
+    scored = matching.select("id", "case_name", score.alias("score")).groupBy("id").agg(
+        F.max_by("case_name", "score").alias("case_name"), F.max("score").alias("score")
     )
     top = top_k_per_group(
         scored.withColumn("all", F.lit(1)), ["all"], [F.col("score").desc(), F.col("id").asc()], k
     )
     return top.select(F.col("rank").cast("int"), "id", "case_name", "score")
-

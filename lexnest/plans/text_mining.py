@@ -16,7 +16,6 @@ from lexnest.functions import code_points, words
 from lexnest.operators.entities import clean_clusters, clean_opinions
 from lexnest.operators.graph import require_checkpoint_dir
 from lexnest.operators.topk import top_k_per_group
-from lexnest.plans.reports import opinion_rows
 
 # Near-duplicate detection: shingles of this many words, MinHash with BANDS x ROWS hashes.
 SHINGLE_WORDS = 5
@@ -48,14 +47,14 @@ def term_document_frequency(opinions: DataFrame) -> DataFrame:
     )
 
 
-def top_terms_by_jurisdiction(records: DataFrame, k: int = 10) -> DataFrame:
-    """The k most frequent words of each court jurisdiction's opinion texts (ties by word)."""
-    ops = (
-        opinion_rows(records.where(F.col("court_jurisdiction").isNotNull()), "court_jurisdiction")
-        .where(F.col("opinion_text").isNotNull())
-        .select("court_jurisdiction", F.explode(words("opinion_text")).alias("term"))
-    )
-    counts = ops.groupBy("court_jurisdiction", "term").agg(F.count(F.lit(1)).alias("occurrences"))
+def top_terms_by_jurisdiction(opinions: DataFrame, k: int = 10) -> DataFrame:
+    """The k most frequent words of each court jurisdiction's opinion texts (ties by word).
+
+    ``opinions`` has ``court_jurisdiction`` and ``opinion_text``.
+    """
+    known = opinions.where(F.col("court_jurisdiction").isNotNull())
+    terms = known.select("court_jurisdiction", F.explode(words("opinion_text")).alias("term"))
+    counts = terms.groupBy("court_jurisdiction", "term").agg(F.count(F.lit(1)).alias("occurrences"))
     top = top_k_per_group(
         counts, ["court_jurisdiction"], [F.col("occurrences").desc(), F.col("term").asc()], k
     )
@@ -145,11 +144,13 @@ def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFra
     the exact Jaccard and no pair below the threshold is reported.
     """
     require_checkpoint_dir(opinions.sparkSession)
-    texts = distinct_texted_opinions(opinions).select(
+    texts = clean_opinions(opinions).where(F.col("opinion_text").isNotNull()).select(
         "opinion_id", text_fingerprint(F.col("opinion_text")).alias("fp"), words("opinion_text").alias("w")
     )
     shingled = texts.select("opinion_id", "fp", shingle_set(F.col("w")).alias("s")).where(F.col("s").isNotNull())
-    signed = shingled.select("opinion_id", "fp", minhash_bands(F.col("s")).alias("bands")).checkpoint()
+    # Repeated rows go once the texts have shrunk to their hashes.
+    signed = shingled.select("opinion_id", "fp", minhash_bands(F.col("s")).alias("bands"))
+    signed = signed.dropDuplicates(["opinion_id"]).checkpoint()
     reps = signed.groupBy("fp").agg(F.min("opinion_id").alias("rep"), F.first("bands").alias("bands"))
     members = signed.select("fp", "opinion_id").join(reps.select("fp", "rep"), "fp").select("rep", "opinion_id")
 
@@ -162,9 +163,9 @@ def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFra
         .distinct()
     )
     needed = candidates.select(F.col("ra").alias("rep")).union(candidates.select(F.col("rb").alias("rep"))).distinct()
-    sets = shingled.join(needed, shingled["opinion_id"] == needed["rep"], "left_semi").select(
-        F.col("opinion_id").alias("rep"), "s"
-    )
+    needed = reps.join(needed, "rep").select(F.col("rep").alias("opinion_id"), "fp")
+    sets = shingled.join(needed, ["opinion_id", "fp"], "left_semi").dropDuplicates(["opinion_id"])
+    sets = sets.select(F.col("opinion_id").alias("rep"), "s")
     scored = (
         candidates.join(sets.toDF("ra", "sa"), "ra")
         .join(sets.toDF("rb", "sb"), "rb")

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lexnest.plans.versions import current_case_records, latest_rows
+from lexnest.plans.versions import current_case_records, latest_rows, restrict_to_cases
 from lexnest.sinks import search_index
 from lexnest.sources.snapshots import catalog_snapshots
 from lexnest.sources.staging import stage_dump
@@ -91,8 +91,7 @@ def case_updates(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest, touched = _merge_latest(spark, batch, state, batch_id)
-        rows = latest.join(touched, "id", "left_semi")
-        rebuilt = current_case_records(tables.with_tables(opinion_clusters=rows))
+        rebuilt = current_case_records(restrict_to_cases(tables.with_tables(opinion_clusters=latest), touched))
         current = read_current(spark, export, rebuilt.schema)
         write_version(upsert(current, rebuilt, ["id"], removed=touched), export, batch_id)
 
@@ -106,8 +105,8 @@ def search_index_updates(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         latest, touched = _merge_latest(spark, batch, state, batch_id)
-        rows = latest.join(touched, "id", "left_semi")
-        rebuilt = current_case_records(tables.with_tables(opinion_clusters=rows)).dropDuplicates(["id"])
+        tables_now = restrict_to_cases(tables.with_tables(opinion_clusters=latest), touched)
+        rebuilt = current_case_records(tables_now).dropDuplicates(["id"])
         docs = touched.join(rebuilt.withColumn("_present", F.lit(True)), "id", "left")
         docs = docs.withColumn("_deleted", F.col("_present").isNull()).drop("_present")
         search_index.index_documents(
