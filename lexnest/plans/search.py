@@ -24,16 +24,20 @@ from lexnest.tables import CaseTables
 _SEPARATOR = " "
 
 
-def measured_records(tables: CaseTables, measure: Callable[[Column], dict[str, Column]]) -> DataFrame:
+def measured_records(
+    tables: CaseTables, prepare: Callable[[Column], Column], measure: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
     """``id`` and ``case_name`` of every case record with numbers summed over all its string values.
 
-    ``measure`` maps a text to named numbers.  It is applied where the texts are read, to the case with
+    ``measure`` maps a text, once ``prepare`` has worked on it, to named numbers.  It is applied where the texts are read, to the case with
     its court, to its citation labels and to its opinions, so only numbers are shuffled.
     """
     def numbers(df: DataFrame, *keep: Column | str) -> DataFrame:
         strings = [F.col(f.name) for f in df.schema.fields if isinstance(f.dataType, StringType)]
-        measured = measure(F.concat_ws(_SEPARATOR, *strings))
-        return df.select(*keep, *[value.cast("long").alias(name) for name, value in measured.items()])
+        text = F.array(prepare(F.concat_ws(_SEPARATOR, *strings)))
+        # As the variable of a function, the prepared text is computed once for all numbers.
+        numbers_of = lambda t: F.struct(*[value.cast("long").alias(name) for name, value in measure(t).items()])
+        return df.select(*keep, F.explode(F.transform(text, numbers_of)).alias("numbers")).select("*", "numbers.*").drop("numbers")
 
     cases = cases_with_courts(clean_clusters(tables.opinion_clusters), tables)
     records = numbers(cases, "id", "case_name")
@@ -54,7 +58,7 @@ def search_case_records(tables: CaseTables, terms: Sequence[str]) -> DataFrame:
     patterns = {f"term_{i}": _whole_word(t.lower()) for i, t in enumerate(terms)}
     # A term that is not one word is found in no record.
     possible = all(re.fullmatch(r"[^\W_]+", t) for t in terms)
-    found = measured_records(tables, lambda text: {name: F.lower(text).rlike(p) for name, p in patterns.items()})
+    found = measured_records(tables, F.lower, lambda text: {name: text.rlike(p) for name, p in patterns.items()})
     every = reduce(lambda a, b: a & b, [F.col(name) > 0 for name in patterns], F.lit(possible))
     return found.where(every).select("id", "case_name")
 
@@ -114,14 +118,13 @@ def ranked_case_search(tables: CaseTables, query: str, k: int = 10) -> DataFrame
     """
     terms = sorted(set(re.findall(r"[^\W_]+", query.lower())))
 
-    def measure(text: Column) -> dict[str, Column]:
-        found = words(text)
+    def measure(found: Column) -> dict[str, Column]:
         return {"length": F.size(found)} | {
             f"term_{i}": F.size(F.filter(found, lambda w: w == t)) for i, t in enumerate(terms)
         }
 
     require_checkpoint_dir(tables.opinions.sparkSession)
-    records = measured_records(tables, measure).checkpoint()
+    records = measured_records(tables, words, measure).checkpoint()
     counts = [F.col(f"term_{i}") for i in range(len(terms))]
     frequencies = [F.count(F.when(c > 0, 1)) for c in counts]
     n_docs, mean_length, *in_records = records.agg(F.count(F.lit(1)), F.avg("length"), *frequencies).first()

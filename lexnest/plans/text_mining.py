@@ -144,13 +144,12 @@ def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFra
     the exact Jaccard and no pair below the threshold is reported.
     """
     require_checkpoint_dir(opinions.sparkSession)
-    texts = clean_opinions(opinions).where(F.col("opinion_text").isNotNull()).select(
+    # The shuffle behind the distinct rows also keeps the planner from repeating the work on each text.
+    texts = distinct_texted_opinions(opinions).select(
         "opinion_id", text_fingerprint(F.col("opinion_text")).alias("fp"), words("opinion_text").alias("w")
     )
     shingled = texts.select("opinion_id", "fp", shingle_set(F.col("w")).alias("s")).where(F.col("s").isNotNull())
-    # Repeated rows go once the texts have shrunk to their hashes.
-    signed = shingled.select("opinion_id", "fp", minhash_bands(F.col("s")).alias("bands"))
-    signed = signed.dropDuplicates(["opinion_id"]).checkpoint()
+    signed = shingled.select("opinion_id", "fp", minhash_bands(F.col("s")).alias("bands")).checkpoint()
     reps = signed.groupBy("fp").agg(F.min("opinion_id").alias("rep"), F.first("bands").alias("bands"))
     members = signed.select("fp", "opinion_id").join(reps.select("fp", "rep"), "fp").select("rep", "opinion_id")
 
@@ -163,9 +162,9 @@ def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFra
         .distinct()
     )
     needed = candidates.select(F.col("ra").alias("rep")).union(candidates.select(F.col("rb").alias("rep"))).distinct()
-    needed = reps.join(needed, "rep").select(F.col("rep").alias("opinion_id"), "fp")
-    sets = shingled.join(needed, ["opinion_id", "fp"], "left_semi").dropDuplicates(["opinion_id"])
-    sets = sets.select(F.col("opinion_id").alias("rep"), "s")
+    sets = shingled.join(needed, shingled["opinion_id"] == needed["rep"], "left_semi").select(
+        F.col("opinion_id").alias("rep"), "s"
+    )
     scored = (
         candidates.join(sets.toDF("ra", "sa"), "ra")
         .join(sets.toDF("rb", "sb"), "rb")
