@@ -4,11 +4,12 @@ Vectors become binary codes: principal components, turned by a learned rotation
 little.  A code is split into bytes, and each byte has an index of its own.  Two codes within
 Hamming radius r agree to within r / m bits in at least one of their m bytes, so probing the
 nearby values of every byte finds all codes in the radius.  The codes found are ranked again by
-exact distance.  Vectors are indexed in blocks, and blocks of queries visit all of them.
+exact distance.  Each vector is sent to one block, which is indexed once; the queries then stream past it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ _BITS = np.array([i.bit_count() for i in range(256)], dtype=np.uint8)
 # Byte values by distance from each value: row v lists all 256 values, nearest first.
 _NEARBY = np.argsort(_BITS[np.arange(256)[:, None] ^ np.arange(256)], axis=1, kind="stable")
 _WITHIN = np.cumsum(np.bincount(_BITS, minlength=9))
+# Blocks that even a small table is dealt to, so that several tasks search it.
+LEAST_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -85,9 +88,44 @@ class CodeIndex:
         return places[_BITS[self.codes[places] ^ code].sum(axis=1, dtype=int) <= radius]
 
 
-def _matrix(column: pa.ChunkedArray) -> np.ndarray:
-    flat = column.combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    return flat.reshape(len(column), -1).astype(np.float64)
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    flat = (column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column).flatten()
+    return flat.to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(np.float64)
+
+
+class VectorBlock:
+    """The vectors of one block, indexed by their codes."""
+
+    def __init__(self, rows: pa.Table, codes: BinaryCodes) -> None:
+        self.ids, self.vectors, self.codes = rows.column("id").to_numpy(), _matrix(rows.column("v")), codes
+        self.index = CodeIndex(codes.encode(self.vectors))
+
+    def search(self, asked: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Up to ``k`` nearest vectors of the block for each query."""
+        ids, wanted = asked.column("id").to_numpy(), _matrix(asked.column("v"))
+        out = []
+        for query_id, query, code in zip(ids, wanted, self.codes.encode(wanted)):
+            radius, enough = self.codes.radius, min(k + 1, len(self.ids))
+            near = self.index.within(code, radius)
+            while len(near) < enough:
+                radius += len(code)
+                near = self.index.within(code, radius)
+            near = near[self.ids[near] != query_id]
+            score = _nearest(self.vectors[near], query)
+            best = np.lexsort((self.ids[near], score))[:k]
+            out.append((np.full(len(best), query_id), self.ids[near][best], score[best]))
+        columns = (np.concatenate(part) for part in zip(*out))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "vec_id", "score"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """Stretches of rows with the same block that are all vectors or all queries."""
+    for batch in batches:
+        block, asks = batch.column("block").to_numpy(), batch.column("asks").to_numpy(zero_copy_only=False)
+        edges = np.flatnonzero((np.diff(block) != 0) | (asks[1:] != asks[:-1])) + 1
+        for start, end in zip([0, *edges], [*edges, len(block)]):
+            if start < end:
+                yield int(block[start]), bool(asks[start]), batch.slice(start, end - start)
 
 
 def nearest_vectors(
@@ -97,15 +135,15 @@ def nearest_vectors(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     sample_rows: int = 4096,
-    block_rows: int = 8192,
-    query_rows: int = 1024,
+    block_rows: int = 65_536,
 ) -> DataFrame:
     """The ``k`` nearest other vectors found for each row that ``is_query`` selects.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's ``vec_id`` and ``score``, its Euclidean
     distance on the original vectors; ties go to the smaller id.  At most ``sample_rows`` vectors
-    train the codes; all are indexed.  A query whose radius holds fewer than ``k`` vectors of a block
-    looks further, so only a table with fewer candidates gives shorter answers.
+    train the codes; all are indexed, about ``block_rows`` in a task's memory at once.  A query whose
+    radius holds fewer than ``k`` vectors of a block looks further there, so only a table with fewer
+    candidates gives shorter answers.
 
     Vectors that are null, zero, or hold null or non-finite numbers take no part, nor do rows without
     an id or with another length than most; rows that repeat an id count once.  An empty table gives
@@ -116,7 +154,7 @@ def nearest_vectors(
         vectors[id_col].cast("long").alias("id"), vectors[vector_col].cast("array<double>").alias("v"), is_query.alias("q")
     ).where(F.col("id").isNotNull() & usable & F.exists("v", lambda x: x != 0))
     rows = saved(given.groupBy("id").agg(F.min("v").alias("v"), F.max("q").alias("q")))
-    sizes = rows.groupBy(F.size("v").alias("dim")).agg(F.count(F.lit(1)).alias("n"), F.count_if("q").alias("queries"))
+    sizes = rows.groupBy(F.size("v").alias("dim")).agg(F.count(F.lit(1)).alias("n"))
     most = sizes.orderBy(F.desc("n"), "dim").first()
     schema = "query_id bigint, vec_id bigint, score double"
     if most is None:
@@ -125,31 +163,24 @@ def nearest_vectors(
     sample = rows.orderBy(F.xxhash64("id"), "id").limit(sample_rows).select("v").toArrow()
     codes = fit_codes(_matrix(sample.column("v")), k)
 
-    def search(index_rows: pa.Table, query_table: pa.Table) -> pa.Table:
-        if not index_rows.num_rows or not query_table.num_rows:
-            return pa.table({"query_id": pa.array([], "int64"), "vec_id": pa.array([], "int64"), "score": pa.array([], "float64")})
-        ids, block = index_rows.column("id").to_numpy(), _matrix(index_rows.column("v"))
-        index = CodeIndex(codes.encode(block))
-        wanted = _matrix(query_table.column("v"))
-        out = []
-        for query_id, query, code in zip(query_table.column("id").to_numpy(), wanted, codes.encode(wanted)):
-            radius, enough = codes.radius, min(k + 1, len(ids))
-            near = index.within(code, radius)
-            while len(near) < enough:
-                radius += len(code)
-                near = index.within(code, radius)
-            near = near[ids[near] != query_id]
-            score = _nearest(block[near], query)
-            best = np.lexsort((ids[near], score))[:k]
-            out.append((np.full(len(best), query_id), ids[near][best], score[best]))
-        return pa.table({name: np.concatenate(part) for name, part in zip(("query_id", "vec_id", "score"), zip(*out))})
-
-    blocks, query_blocks = -(-most["n"] // block_rows), max(1, -(-most["queries"] // query_rows))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    part = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    left = rows.select("id", "v", part(blocks).alias("block"), every(query_blocks).alias("query_block"))
-    right = rows.where("q").select("id", "v", part(query_blocks).alias("query_block"), every(blocks).alias("block"))
-    keys = ("block", "query_block")
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(search, schema)
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, rows, block = None, [], None
+        for at, asks, run in _runs(batches):
+            if at != number:
+                number, rows, block = at, [], None
+            if not asks:
+                rows.append(run)
+            elif rows:
+                block = block or VectorBlock(pa.Table.from_batches(rows), codes)
+                yield block.search(run, k)
+
+    blocks = max(LEAST_BLOCKS, -(-most["n"] // block_rows))
+    own = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    dealt = rows.select("id", "v", own.alias("block"), F.lit(False).alias("asks")).unionByName(
+        rows.where("q").select("id", "v", every.alias("block"), F.lit(True).alias("asks"))
+    )
+    # A block's vectors come before its queries, so only the vectors are held in memory.
+    found = dealt.repartition(blocks, "block").sortWithinPartitions("block", "asks").mapInArrow(search, schema)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
