@@ -24,7 +24,7 @@ _BITS = np.array([i.bit_count() for i in range(256)], dtype=np.uint8)
 _NEARBY = np.argsort(_BITS[np.arange(256)[:, None] ^ np.arange(256)], axis=1, kind="stable")
 _WITHIN = np.cumsum(np.bincount(_BITS, minlength=9))
 # Blocks that even a small table is dealt to, so that several tasks search it.
-LEAST_BLOCKS = 32
+LEAST_BLOCKS = 8
 
 
 @dataclass(frozen=True)
