@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexnest.functions import words
-from lexnest.operators.entities import as_long, cluster_columns, is_publishable, opinion_text
+from lexnest.operators.entities import as_long, cluster_columns, is_publishable
 from lexnest.operators.graph import connected_components, require_checkpoint_dir
 from lexnest.plans.records import RECORD_COLUMNS, nest_cases
 from lexnest.plans.text_mining import similar_text_classes
@@ -37,8 +36,7 @@ def copied_opinions(case_ids: DataFrame, opinions: DataFrame) -> tuple[DataFrame
     owned = opinions.withColumn("cluster_id", as_long(opinions, "cluster_id")).join(
         case_ids.select(F.col("id").alias("cluster_id")), "cluster_id", "left_semi"
     )
-    long_enough = owned.where(F.size(words(opinion_text(owned))) >= COPY_MIN_WORDS)
-    members, similar = similar_text_classes(long_enough, COPY_SIMILARITY)
+    members, similar = similar_text_classes(owned, COPY_SIMILARITY, COPY_MIN_WORDS)
     cases = owned.select(as_long(owned, "id").alias("opinion_id"), "cluster_id").distinct()
     members = members.join(cases, "opinion_id").checkpoint()
     similar = similar.select("ra", "rb").checkpoint()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexnest.functions import code_points, words
-from lexnest.operators.entities import clean_clusters, clean_opinions
+from lexnest.operators.entities import as_long, clean_clusters, clean_opinions
 from lexnest.operators.graph import require_checkpoint_dir
 from lexnest.operators.topk import top_k_per_group
 
@@ -130,9 +130,13 @@ def jaccard(a: Column, b: Column) -> Column:
     return inter / (F.size(a) + F.size(b) - inter)
 
 
-def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+def similar_text_classes(
+    opinions: DataFrame, threshold: float, min_words: int = SHINGLE_WORDS
+) -> tuple[DataFrame, DataFrame]:
     """Opinions by identical text, and which of these texts are nearly the same.
 
+    Texts with fewer than ``min_words`` words take no part.
+
     Returns the members (``rep``, ``opinion_id``), where ``rep`` is the smallest opinion id with the same
     text, and the pairs (``ra`` < ``rb``, ``similarity``) of representatives whose 5-word shingle sets
     have a Jaccard similarity >= ``threshold``.  Copies are never expanded into pairs.
@@ -144,12 +148,15 @@ def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFra
     the exact Jaccard and no pair below the threshold is reported.
     """
     require_checkpoint_dir(opinions.sparkSession)
-    # The shuffle behind the distinct rows also keeps the planner from repeating the work on each text.
-    texts = distinct_texted_opinions(opinions).select(
-        "opinion_id", text_fingerprint(F.col("opinion_text")).alias("fp"), words("opinion_text").alias("w")
-    )
-    shingled = texts.select("opinion_id", "fp", shingle_set(F.col("w")).alias("s")).where(F.col("s").isNotNull())
-    signed = shingled.select("opinion_id", "fp", minhash_bands(F.col("s")).alias("bands")).checkpoint()
+
+    def shingled(rows: DataFrame) -> DataFrame:
+        # The shuffle behind the distinct rows also keeps the planner from repeating the work on each text.
+        texts = distinct_texted_opinions(rows).select(
+            "opinion_id", text_fingerprint(F.col("opinion_text")).alias("fp"), words("opinion_text").alias("w")
+        )
+        return texts.where(F.size("w") >= max(min_words, SHINGLE_WORDS)).select("opinion_id", "fp", shingle_set(F.col("w")).alias("s"))
+
+    signed = shingled(opinions).select("opinion_id", "fp", minhash_bands(F.col("s")).alias("bands")).checkpoint()
     reps = signed.groupBy("fp").agg(F.min("opinion_id").alias("rep"), F.first("bands").alias("bands"))
     members = signed.select("fp", "opinion_id").join(reps.select("fp", "rep"), "fp").select("rep", "opinion_id")
 
@@ -162,9 +169,9 @@ def similar_text_classes(opinions: DataFrame, threshold: float) -> tuple[DataFra
         .distinct()
     )
     needed = candidates.select(F.col("ra").alias("rep")).union(candidates.select(F.col("rb").alias("rep"))).distinct()
-    sets = shingled.join(needed, shingled["opinion_id"] == needed["rep"], "left_semi").select(
-        F.col("opinion_id").alias("rep"), "s"
-    )
+    # Candidates are picked before their texts are cleaned, so the other texts are not worked on again.
+    picked = opinions.join(needed, as_long(opinions, "id") == needed["rep"], "left_semi")
+    sets = shingled(picked).select(F.col("opinion_id").alias("rep"), "s")
     scored = (
         candidates.join(sets.toDF("ra", "sa"), "ra")
         .join(sets.toDF("rb", "sb"), "rb")
