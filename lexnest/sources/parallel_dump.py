@@ -1,117 +1,12 @@
-"""Reading one huge bzip2 dump with many tasks, despite line breaks inside its fields.
-
-Spark's multi-line CSV reader gives a compressed file to one task.  Its line reader splits bzip2 files,
-but a task that starts in the middle can't tell a record's first line from a line inside a quoted field.
-Two passes over the lines settle that:
-
-1. Each part of the file counts its quotes, and the records that would start in it if it began inside or
-   outside a quoted field.  One small row a part is enough to tell how each part really begins.
-2. Each part joins its lines to numbered records.  A record that crosses into other parts is written in
-   pieces, which are joined afterwards; everything else never leaves its task.
-
-Quotes inside fields are doubled, so they never change the count's parity, whatever a field holds.
-"""
+"""Staging one huge bzip2 dump with many tasks, its records numbered in file order."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from uuid import uuid4
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lexnest.operators.graph import require_checkpoint_dir
-from lexnest.sources.csv_dump import DUMP_CSV_OPTIONS, read_dump_csv
+from lexnest.sources.csv_dump import read_numbered_dump
 from lexnest.sources.files import is_complete
 
-NUMBER = "record_number"
-_PART = ["part", "size"]
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines in file order within each part, with their quotes; carriage returns stay."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
-    return spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_block_start").alias("part"),
-        F.col("_metadata.file_block_length").alias("size"),
-        quotes.alias("quotes"),
-        F.col("value").isin("", "\r").alias("blank"),
-        "value",
-    )
-
-
-def _count_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per part: its quotes, and the records that start in it if it begins outside or inside a field."""
-    part, quotes, starts = None, 0, [0, 0]
-
-    def row() -> pd.DataFrame:
-        return pd.DataFrame([(*part, quotes % 2 == 1, *starts)], columns=[*_PART, "flips", "outside", "inside"])
-
-    for batch in batches:
-        for key, lines in batch.groupby(_PART, sort=False):
-            if key != part:
-                if part:
-                    yield row()
-                part, quotes, starts = key, 0, [0, 0]
-            counts, text = lines["quotes"].to_numpy(), ~lines["blank"].to_numpy()
-            odd = (quotes + np.cumsum(counts) - counts) % 2 == 1
-            starts = [starts[0] + int((text & ~odd).sum()), starts[1] + int((text & odd).sum())]
-            quotes += int(counts.sum())
-    if part:
-        yield row()
-
-
-def _part_starts(lines: DataFrame) -> dict[tuple[int, int], tuple[bool, int]]:
-    """(start, size) of each part to whether it begins inside a field, and the records before it.
-
-    There is one part for each ``spark.sql.files.maxPartitionBytes`` of the file, so this stays small.
-    """
-    schema = "part long, size long, flips boolean, outside long, inside long"
-    parts = lines.select(*_PART, "quotes", "blank").mapInPandas(_count_parts, schema).collect()
-    starts: dict[tuple[int, int], tuple[bool, int]] = {}
-    inside, records = False, 0
-    for row in sorted(parts):
-        starts[row["part"], row["size"]] = inside, records
-        records += row["inside"] if inside else row["outside"]
-        inside ^= row["flips"]
-    return starts
-
-
-def _join_lines(starts: dict[tuple[int, int], tuple[bool, int]]):
-    """The function that joins the lines of each part to records, or to pieces at its ends."""
-
-    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, inside, number, held, begun = None, False, 0, [], False
-
-        def record(whole: bool) -> tuple:
-            return number - 1, whole and begun, key[0], "\n".join(held)
-
-        for batch in batches:
-            out = []
-            for part, lines in batch.groupby(_PART, sort=False):
-                if part != key:
-                    if held:
-                        out.append(record(not inside))
-                    # A part that the first pass did not see means that the file was cut differently.
-                    key, held, begun = part, [], False
-                    inside, number = starts[part]
-                for value, quotes, blank in zip(lines["value"], lines["quotes"], lines["blank"]):
-                    if not inside:
-                        if blank:
-                            continue
-                        if held:
-                            out.append(record(True))
-                        held, begun, number = [], True, number + 1
-                    held.append(value)
-                    inside ^= quotes % 2 == 1
-            yield pd.DataFrame(out, columns=[NUMBER, "whole", "part", "text"])
-        if held:
-            yield pd.DataFrame([record(not inside)], columns=[NUMBER, "whole", "part", "text"])
-
-    return join
-
 
 def stage_dump_in_parallel(spark: SparkSession, dump_path: str, target: str) -> DataFrame:
     """Stage a dump as Parquet at ``target`` with many tasks, and read the copy.
@@ -120,19 +15,5 @@ def stage_dump_in_parallel(spark: SparkSession, dump_path: str, target: str) ->
     A complete copy is reused; an incomplete one raises an error.
     """
     if not is_complete(spark, target):
-        lines = _lines(spark, dump_path)
-        schema = f"{NUMBER} long, whole boolean, part long, text string"
-        records = lines.mapInPandas(_join_lines(_part_starts(lines)), schema)
-        scratch = f"{require_checkpoint_dir(spark)}/records-{uuid4().hex}"
-        records.write.partitionBy("whole").parquet(scratch)
-        written = spark.read.schema(schema).parquet(scratch)
-        pieces = written.where("not whole").groupBy(NUMBER).agg(F.sort_array(F.collect_list(F.struct("part", "text"))).alias("p"))
-        crossing = pieces.select(NUMBER, F.array_join("p.text", "\n").alias("text"))
-        texts = written.where("whole").select(NUMBER, "text").unionByName(crossing).where(F.col(NUMBER) > 0)
-
-        names = read_dump_csv(spark, dump_path).columns
-        columns = ", ".join(f"`{name}` string" for name in names)
-        options = {k: v for k, v in DUMP_CSV_OPTIONS.items() if k not in ("header", "inferSchema")}
-        fields = F.from_csv(F.regexp_replace("text", "\\r\\z", ""), columns, options)
-        texts.select(NUMBER, fields.alias("row")).select(NUMBER, "row.*").write.parquet(target)
+        read_numbered_dump(spark, dump_path).write.parquet(target)
     return spark.read.parquet(target)

@@ -9,8 +9,9 @@ from datetime import date
 import pytest
 
 from lexnest.plans.history import add_dump, read_history
-from lexnest.sources.csv_dump import read_dump_csv
+from lexnest.sources.csv_dump import DUMP_CSV_OPTIONS, read_dump_csv
 from lexnest.sources.parallel_dump import stage_dump_in_parallel
+from lexnest.sources.staging import stage_dump
 
 DAYS = [date(2021, 1, 31), date(2022, 1, 31), date(2023, 1, 31)]
 
@@ -84,3 +85,29 @@ def test_parallel_staging_equals_one_reader(spark, scratch_dir):
     assert staged[0] == [(i + 1, str(i), a or None, b) for i, a, b in rows]
     one = sorted(tuple(r) for r in read_dump_csv(spark, path).select("id", "text").collect())
     assert one == sorted((r[1], r[3]) for r in staged[0])
+
+
+def test_dumps_are_read_and_staged_by_many_tasks(spark, scratch_dir):
+    rng = random.Random(7)
+    # Made-up rows with line breaks, quotes, missing and surplus fields, and a record ended by CRLF.
+    noise = lambda: _quoted("".join(rng.choice('abcdefgh "\n,') for _ in range(400)))
+    lines = [f"{i},{noise()},{noise()}\n" for i in range(3000)] + ["a\n", 'b,"x",y,z\n', 'c," ",""\r\n', '"d\n",,e']
+    path = f"{scratch_dir}/notes.csv.bz2"
+    with bz2.open(path, "wb") as file:
+        file.write(("id,note,text\n" + "".join(lines)).encode())
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, "150000")
+        read = read_dump_csv(spark, path)
+        assert read.where("id < 3000").rdd.getNumPartitions() > 2
+        staged, _ = stage_dump(spark, path)
+    finally:
+        spark.conf.set(setting, before)
+    rows = lambda df: sorted((tuple(r) for r in df.collect()), key=str)
+    one_task = rows(spark.read.options(**DUMP_CSV_OPTIONS).csv(path))
+    assert len(one_task) == len(lines)
+    assert rows(read) == one_task
+    copy = spark.read.parquet(staged)
+    assert copy.columns == ["id", "note", "text"] and len(copy.inputFiles()) > 2
+    assert rows(copy) == one_task
