@@ -7,6 +7,8 @@ JVM regular expression.  Counting uses map-side combining, so a word that occurs
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -96,25 +98,30 @@ def shingle_set(w: Column, n: int = SHINGLE_WORDS) -> Column:
     return F.when(F.size(w) >= n, F.array_distinct(F.transform(zipped, lambda t: F.xxhash64(t))))
 
 
-def minhash_bands(shingles: Column, bands: int = LSH_BANDS, rows: int = LSH_ROWS) -> Column:
-    """One hash per band of a MinHash signature of ``bands * rows`` multiply-shift hash functions.
+def band_hasher(bands: int, rows: int) -> Callable[[pd.Series], pd.Series]:
+    """The function from shingle hashes to one hash per band of their MinHash signature.
 
-    The signature is computed per Arrow batch with numpy (one vectorised pass over each text's
-    shingle hashes); the banding and bucket joins that use it stay in Spark.  The function body
-    only refers to numpy and pandas, so executors need nothing of this package to run it.
+    Shingles are taken in short slices, so that the products with all hash functions stay in the
+    processor's cache and a long text needs no more memory than a short one.  The function body only
+    refers to numpy and pandas, so executors need nothing of this package to run it.
     """
-    count = bands * rows
+    count, step = bands * rows, 512
 
-    @F.pandas_udf("array<bigint>")
     def band_hashes(s: pd.Series) -> pd.Series:
         rng = np.random.default_rng(7)
         mult = rng.integers(1, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64) | np.uint64(1)
         add = rng.integers(0, 2**63 - 1, size=count, dtype=np.int64).astype(np.uint64)
-        out = []
+        out, products = [], np.empty((count, step), dtype=np.uint64)
         with np.errstate(over="ignore"):
             for keys in s:
                 x = np.asarray(keys, dtype=np.int64).astype(np.uint64)
-                sig = ((x[:, None] * mult[None, :] + add[None, :]) >> np.uint64(32)).min(axis=0)
+                sig = np.full(count, np.iinfo(np.uint64).max, dtype=np.uint64)
+                for start in range(0, len(x), step):
+                    part = x[start : start + step]
+                    hashed = np.multiply(mult[:, None], part, out=products[:, : len(part)])
+                    hashed += add[:, None]
+                    np.minimum(sig, hashed.min(axis=1), out=sig)
+                sig >>= np.uint64(32)
                 band = np.zeros(bands, dtype=np.uint64)
                 for value in sig.reshape(bands, rows).T:
                     band = (band ^ value) * np.uint64(0x9E3779B97F4A7C15)
@@ -122,7 +129,16 @@ def minhash_bands(shingles: Column, bands: int = LSH_BANDS, rows: int = LSH_ROWS
                 out.append(band.astype(np.int64))
         return pd.Series(out)
 
-    return band_hashes(shingles)
+    return band_hashes
+
+
+def minhash_bands(shingles: Column, bands: int = LSH_BANDS, rows: int = LSH_ROWS) -> Column:
+    """One hash per band of a MinHash signature of ``bands * rows`` multiply-shift hash functions.
+
+    The signature is computed per Arrow batch with numpy; the banding and bucket joins that use it
+    stay in Spark.
+    """
+    return F.pandas_udf(band_hasher(bands, rows), "array<bigint>")(shingles)
 
 
 def jaccard(a: Column, b: Column) -> Column:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 import regex
 from pyspark.sql import functions as F
@@ -66,3 +69,20 @@ def test_term_document_frequency_matches_brute_force(spark, request, folder_fixt
         docs.update(set(w))
     got = {r[0]: (r[1], r[2]) for r in text_mining.term_document_frequency(opinions).collect()}
     assert got == {t: (docs[t], uses[t]) for t in uses}
+
+
+def test_band_hashes_of_a_long_text_need_little_memory():
+    shingles = np.arange(100_000, dtype=np.int64) * 7919 - 10**8
+    bands = text_mining.band_hasher(bands=20, rows=5)
+    tracemalloc.start()
+    try:
+        got = bands(pd.Series([shingles, shingles[::-1], shingles[:1000]]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 20_000_000
+    assert list(got[0]) == list(got[1]) != list(got[2])
+    # With one hash function, the hash of a set is that of one of its members.
+    single = text_mining.band_hasher(bands=1, rows=1)
+    members = single(pd.Series([[x] for x in shingles[:2000]]))
+    assert single(pd.Series([shingles[:2000]]))[0][0] in {m[0] for m in members}
