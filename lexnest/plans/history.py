@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from lexnest.plans.versions import latest_rows
 from lexnest.sources.files import list_folder
 from lexnest.sources.snapshots import catalog_snapshots
-from lexnest.sources.staging import read_staged, stage_dump
+from lexnest.sources.staging import read_staged, stage_dumps
 from lexnest.streaming.versioned import complete_versions, write_version
 
 HISTORY_COLUMNS = ("valid_from", "valid_to", "changed")
@@ -121,7 +121,9 @@ def build_history(spark: SparkSession, dump_dir: str, dataset: str, history_dir:
         if dated:
             days[date.fromisoformat(dated[1])] = row["path"]
     written = complete_versions(spark, history_dir)
-    for day in sorted(days):
-        if _batch(day) not in written:
-            add_dump(spark, history_dir, read_staged(spark, stage_dump(spark, days[day])[0]), day)
+    new = sorted(day for day in days if _batch(day) not in written)
+    # Staging is most of the work and needs no order; only the versions build on one another.
+    staged = stage_dumps(spark, {day.isoformat(): days[day] for day in new})
+    for day in new:
+        add_dump(spark, history_dir, read_staged(spark, staged[day.isoformat()]), day)
     return read_history(spark, history_dir)

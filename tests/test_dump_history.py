@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import bz2
 import random
+import threading
 from datetime import date
 
 import pytest
 
-from lexnest.plans.history import add_dump, read_history
+from lexnest.plans.history import add_dump, build_history, read_history
+from lexnest.sources import staging
 from lexnest.sources.csv_dump import DUMP_CSV_OPTIONS, read_dump_csv
 from lexnest.sources.parallel_dump import stage_dump_in_parallel
 from lexnest.sources.staging import stage_dump
@@ -54,6 +56,24 @@ def test_history_follows_new_and_lost_columns(spark, scratch_dir):
     assert rows == {("1", "x", None, ()), ("1", None, "z", ("court", "kind")), ("2", None, None, ())}
 
 
+def test_dumps_of_a_history_are_staged_side_by_side(spark, tmp_path, monkeypatch):
+    for day, name in zip(DAYS, ("old", "old", "new")):
+        with bz2.open(tmp_path / f"cases-{day}.csv.bz2", "wt") as file:
+            file.write(f"id,date_modified,name\n1,{day},{name}\n")
+    together, staged, stage_one = threading.Barrier(len(DAYS), timeout=60), [], staging.stage_dump
+
+    def stage(spark, path):
+        together.wait()
+        staged.append(path)
+        return stage_one(spark, path)
+
+    monkeypatch.setattr(staging, "stage_dump", stage)
+    history = build_history(spark, str(tmp_path), "cases", f"{tmp_path}/history")
+    assert len(staged) == len(DAYS)
+    rows = {(r["name"], r["valid_from"], r["valid_to"]) for r in history.collect()}
+    assert rows == {("old", DAYS[0], DAYS[2]), ("new", DAYS[2], None)}
+
+
 def _quoted(value: str) -> str:
     return '"' + value.replace('"', '""') + '"'
 
