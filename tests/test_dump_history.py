@@ -131,3 +131,14 @@ def test_dumps_are_read_and_staged_by_many_tasks(spark, scratch_dir):
     copy = spark.read.parquet(staged)
     assert copy.columns == ["id", "note", "text"] and len(copy.inputFiles()) > 2
     assert rows(copy) == one_task
+
+
+def test_lines_of_a_dump_are_joined_once(spark, scratch_dir, capsys):
+    path = f"{scratch_dir}/letters.csv.bz2"
+    with bz2.open(path, "wb") as file:
+        file.write(b'id,text\n1,"a\n\nb"\n\n2,c\n')
+    read = read_dump_csv(spark, path)
+    capsys.readouterr()
+    read.explain()
+    assert capsys.readouterr().out.count("MapInPandas") == 1
+    assert sorted(tuple(r) for r in read.collect()) == [("1", "a\n\nb"), ("2", "c")]
